@@ -1,0 +1 @@
+SELECT * FROM grr_segment
