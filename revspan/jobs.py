@@ -352,3 +352,21 @@ def streaming_grr_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, ck = _stream_store(spark, "streaming_grr_refresh")
     return stream_grr_refresh(spark, _raw(spark, tables_dir), tables_dir, store, ck,
                               file_glob="billing_invoices.parquet")
+
+
+# Models ----------------------------------------------------------------------
+
+def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revspan.plans import models
+
+    m = _marts(spark, tables_dir)
+    cmr = retention.customer_month_revenue(m.fact)
+    return models.churn_propensity(cmr, m.customer_dim, retention.reporting_anchor(m.invoices))
+
+
+def segment_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revspan.plans import models
+
+    m = _marts(spark, tables_dir)
+    cmr = retention.customer_month_revenue(m.fact)
+    return models.segment_imputation(cmr, m.subscription_dim, m.customer_dim)

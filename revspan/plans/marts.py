@@ -111,12 +111,24 @@ def month_dim(subscriptions: DataFrame, invoices: DataFrame, include_end: bool =
     ``include_end=True`` keeps it. The bounds stay inside the plan as a
     one-row frame, so no value passes through the driver.
     """
-    b = activity_bounds(subscriptions, invoices)
+    return month_dim_from_bounds(activity_bounds(subscriptions, invoices), include_end)
+
+
+def month_dim_from_bounds(bounds: DataFrame, include_end: bool = False) -> DataFrame:
+    """Calendar from a one-row ``(min_month, max_month)`` frame."""
     hi = F.col("max_month") if include_end else F.add_months(F.col("max_month"), -1)
-    months = b.select(F.explode(month_series(F.col("min_month"), hi)).alias("month_date"))
+    months = bounds.select(F.explode(month_series(F.col("min_month"), hi)).alias("month_date"))
     return months.select("month_date", *month_parts("month_date"))
 
 
+def widen_bounds(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two one-row activity bounds into the bounds of both."""
+    x = a.select(F.col("min_month").alias("_alo"), F.col("max_month").alias("_ahi"))
+    y = b.select(F.col("min_month").alias("_blo"), F.col("max_month").alias("_bhi"))
+    return x.crossJoin(y).select(
+        F.least("_alo", "_blo").alias("min_month"), F.greatest("_ahi", "_bhi").alias("max_month"))
+
+
 def term_month_expansion(subdim: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every calendar month each term touches, both end months included."""
     return expand_months(subdim, "subscription_id", "start_date", "end_date", calendar)

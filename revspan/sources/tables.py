@@ -60,6 +60,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit records this process wrote, so reading back needs no listing.
+        self._known: dict[str, dict] = {}
 
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -68,13 +70,26 @@ class TableStore:
         seq = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         return seq, f"{self.root}/{name}/builds/{seq}"
 
+    @staticmethod
+    def _writer(df: DataFrame, partition_by: str | None):
+        """Writer for a build; partitioned output is first rebalanced on the
+        partition column so each partition is written by few tasks, while
+        adaptive execution still splits an oversized partition."""
+        if not partition_by:
+            return df.write.mode("errorifexists")
+        return df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by)
+
     def _commit(self, name: str, seq: str, build: str, schema: T.StructType,
                 partition_column: str | None, layout: dict[str, str] | None) -> None:
         record = [(seq, build, schema.json(), partition_column, layout)]
         (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self._commits(name)))
+        self._known[name] = {"seq": seq, "build": build, "schema": schema.json(),
+                             "partition_column": partition_column, "layout": layout}
 
     def _latest(self, name: str):
+        if name in self._known:
+            return self._known[name]
         commits = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits(name))
         rows = commits.orderBy(F.col("seq").desc()).limit(1).collect()
         if not rows:
@@ -91,10 +106,7 @@ class TableStore:
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``df`` as the new build of ``name``; returns the stored rows."""
         seq, build = self._new_build(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(build)
+        self._writer(df, partition_by).parquet(build)
         self._commit(name, seq, build, df.schema, partition_by, None)
         return self.read(name)
 
@@ -139,7 +151,7 @@ class TableStore:
         """
         if not self.exists(name):
             seq, build = self._new_build(name)
-            df.write.mode("errorifexists").partitionBy(partition_by).parquet(build)
+            self._writer(df, partition_by).parquet(build)
             self._commit(name, seq, build, df.schema, partition_by, {v: build for v in values})
             return self.read(name)
         rec = self._latest(name)
@@ -151,7 +163,7 @@ class TableStore:
         else:
             layout = {v: rec["build"] for v in self.partition_values(name)}
         seq, build = self._new_build(name)
-        df.write.mode("errorifexists").partitionBy(part).parquet(build)
+        self._writer(df, part).parquet(build)
         for v in values:
             layout[v] = build
         schema = T.StructType.fromJson(json.loads(rec["schema"]))
