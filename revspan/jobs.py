@@ -298,7 +298,7 @@ def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     m, t = _checked(spark, tables_dir, "quality_report")
-    return quality.quality_report(m, t["grr_by_segment"])
+    return quality.quality_report(m, t["grr_by_segment"], stored=True)
 
 
 def retention_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:

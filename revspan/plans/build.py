@@ -23,6 +23,6 @@ def retention_mart_build(raw: RawTables, store) -> DataFrame:
     cmr = retention.customer_month_revenue(m.fact)
     detail = retention.grr_customer_detail(cmr, retention.reporting_anchor(m.invoices))
     report = store.write("grr_by_segment", retention.grr_by_segment(detail, m.customer_dim))
-    store.write("quality_report", quality.quality_report(m, report))
+    store.write("quality_report", quality.quality_report(m, report, stored=True))
     publish_views(m.invoices.sparkSession, {"grr_by_segment": report})
     return report

@@ -177,27 +177,82 @@ def _count_of(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def quality_report(m: Marts, grr: DataFrame) -> DataFrame:
-    """One row per assertion (81): table_name, check_name, column_name, failures."""
+def row_rule_counts(t: dict[str, DataFrame]) -> DataFrame:
+    """Failures of every not-null, accepted-values and range rule, one scan per table.
+
+    Each table gets a single conditional aggregation counting the violating
+    rows of all its row-level rules, then the counts are unpivoted to rows.
+    """
+    rules: dict[str, list[tuple[str, str, object]]] = {}
+    for name, cols in NOT_NULL.items():
+        for c in cols:
+            rules.setdefault(name, []).append(("not_null", c, F.col(c).isNull()))
+    for name, c, allowed in ACCEPTED:
+        rules.setdefault(name, []).append(("accepted_values", c, F.col(c).isNotNull() & ~F.col(c).isin(allowed)))
+    for name, c, lo, hi in RANGES:
+        bad = F.lit(False)
+        if lo is not None:
+            bad = bad | (F.col(c) < F.lit(lo))
+        if hi is not None:
+            bad = bad | (F.col(c) > F.lit(hi))
+        rules.setdefault(name, []).append(("range", c, F.col(c).isNotNull() & bad))
+    frames = []
+    for name, rs in rules.items():
+        counts = t[name].agg(*[F.count(F.when(cond, F.lit(1))).alias(f"_r{i}") for i, (_, _, cond) in enumerate(rs)])
+        pairs = [F.struct(F.lit(check).alias("check_name"), F.lit(c).alias("column_name"),
+                          F.col(f"_r{i}").alias("failures")) for i, (check, c, _) in enumerate(rs)]
+        frames.append(counts.select(F.inline(F.array(*pairs))).select(
+            F.lit(name).alias("table_name"), "check_name", "column_name", F.col("failures").cast("bigint")))
+    return _union(frames)
+
+
+def unique_rule_counts(t: dict[str, DataFrame]) -> DataFrame:
+    """Failures of the unique rules: rows holding a repeated non-NULL value, one shuffle per table."""
+    by_table: dict[str, list[str]] = {}
+    for name, c in UNIQUE:
+        by_table.setdefault(name, []).append(c)
+    frames = []
+    for name, cols in by_table.items():
+        values = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), checks.as_text(c).alias("value")) for c in cols]))
+        dup = (
+            t[name].select(values.alias("_v")).where(F.col("_v.value").isNotNull())
+            .groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("column_name").agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("failures"))
+        )
+        expected = t[name].sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+        frames.append(expected.join(dup, "column_name", "left").select(
+            F.lit(name).alias("table_name"), F.lit("unique").alias("check_name"), "column_name",
+            F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")))
+    return _union(frames)
+
+
+def materialize(m: Marts, grr: DataFrame) -> tuple[Marts, DataFrame]:
+    """Checkpoint every checked table so each assertion reads data, not lineage."""
+    from dataclasses import replace
+
+    from revspan.sources.tables import storage_root
+
+    storage_root(grr.sparkSession)
+    names = ["companies", "accounts", "subscriptions", "invoices", "aliases", "owners", "customer_dim",
+             "subscription_dim", "month_dim", "billed", "fact"]
+    return replace(m, **{n: getattr(m, n).checkpoint(eager=True) for n in names}), grr.checkpoint(eager=True)
+
+
+def quality_report(m: Marts, grr: DataFrame, stored: bool = False) -> DataFrame:
+    """One row per assertion (81): table_name, check_name, column_name, failures.
+
+    ``stored`` says the inputs are already stored tables; otherwise they are
+    checkpointed first so the assertions do not re-run the whole build.
+    """
+    if not stored:
+        m, grr = materialize(m, grr)
     t = checked_tables(m, grr)
-    rows = [
-        null_counts(t).select("table_name", F.lit("not_null").alias("check_name"), "column_name",
-                              F.col("null_rows").alias("failures"))
-    ]
-    # Value-level rules: one row per rule even when nothing is reported.
-    for name, col in UNIQUE:
-        rows.append(_rule_rows(name, "unique", col, _sum_of(checks.duplicate_values(t[name], name, col),
-                                                            "occurrences")))
-    for name, col, allowed in ACCEPTED:
-        rows.append(_rule_rows(name, "accepted_values", col,
-                               _sum_of(checks.invalid_values(t[name], name, col, allowed), "occurrences")))
+    rows = [row_rule_counts(t), unique_rule_counts(t)]
     for child, col, parent, pcol, where in RELATIONSHIPS:
         c = t[child] if where is None else t[child].where(where)
         rows.append(_rule_rows(child, "relationship", col,
                                _sum_of(checks.orphan_values(c, child, col, t[parent], pcol), "occurrences")))
-    for name, col, lo, hi in RANGES:
-        rows.append(_rule_rows(name, "range", col,
-                               _sum_of(checks.out_of_range(t[name], name, col, lo, hi), "occurrences")))
     rows.append(_rule_rows("subscription_dim", "current_unique", "subscription_lineage_id",
                            _count_of(multiple_current_terms(m.subscription_dim))))
     rows.append(_rule_rows("subscription_month_fact", "unique_grain", "subscription_id,month_date",

@@ -11,10 +11,11 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the raw Parquet files of ``table`` arriving in ``source_dir``.
 
-    Files are taken oldest first; ``file_glob`` picks the table's files when
-    the folder holds other tables too.
+    Files are taken oldest first, including files in sub-folders (one per
+    delivery); ``file_glob`` picks the table's files when the folder holds
+    other tables too.
     """
-    reader = spark.readStream.schema(raw_schema(table))
+    reader = spark.readStream.schema(raw_schema(table)).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
