@@ -361,7 +361,8 @@ def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     m = _marts(spark, tables_dir)
     cmr = retention.customer_month_revenue(m.fact)
-    return models.churn_propensity(cmr, m.customer_dim, retention.reporting_anchor(m.invoices))
+    horizon = models.term_horizon(m.fact, m.subscription_dim)
+    return models.churn_propensity(cmr, m.customer_dim, retention.reporting_anchor(m.invoices), horizon)
 
 
 def segment_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
