@@ -220,28 +220,27 @@ MART_TABLES = ("customer_dim", "subscription_dim", "month_dim", "subscription_mo
 def store_marts(marts: Marts, store, stage: bool = True) -> Marts:
     """Store the dimensions and the fact, replacing earlier builds.
 
-    With ``stage``, the staged tables and bridges are stored first, so every
-    later table and check reads typed Parquet instead of re-running the
-    lineage. Returns the same bundle reading from the stored tables.
+    With ``stage``, the four staged tables are stored first, so every later
+    table and check reads typed Parquet instead of parsing the raw text
+    again; the small bridges are recomputed from them. Returns the same
+    bundle reading from the stored tables.
     """
     m = marts
     if stage:
+        companies = store.write("clean_companies", m.companies)
+        accounts = store.write("clean_accounts", m.accounts)
+        subscriptions = store.write("clean_subscriptions", m.subscriptions)
+        invoices = store.write("clean_invoices", m.invoices)
+        aliases = identity.company_alias_map(companies)
+        owners = identity.account_owner_map(accounts, aliases)
+        latest = subscription_upsert(subscriptions)
         m = replace(
-            m,
-            companies=store.write("clean_companies", m.companies),
-            accounts=store.write("clean_accounts", m.accounts),
-            subscriptions=store.write("clean_subscriptions", m.subscriptions),
-            invoices=store.write("clean_invoices", m.invoices),
-        )
-        m = replace(m, aliases=store.write("company_alias_map", identity.company_alias_map(m.companies)))
-        m = replace(m, owners=store.write("account_owner_map", identity.account_owner_map(m.accounts, m.aliases)))
-        m = replace(m, latest_subscriptions=store.write("subscription_upsert", subscription_upsert(m.subscriptions)))
-        m = replace(m, billed=store.write("monthly_billed_revenue", monthly_billed_revenue(m.invoices)))
-        m = replace(
-            m,
-            customer_dim=customer_dim(m.companies, m.accounts, m.owners),
-            subscription_dim=subscription_dim(m.latest_subscriptions, m.owners),
-            month_dim=month_dim(m.subscriptions, m.invoices),
+            m, companies=companies, accounts=accounts, subscriptions=subscriptions, invoices=invoices,
+            aliases=aliases, owners=owners, latest_subscriptions=latest,
+            billed=monthly_billed_revenue(invoices),
+            customer_dim=customer_dim(companies, accounts, owners),
+            subscription_dim=subscription_dim(latest, owners),
+            month_dim=month_dim(subscriptions, invoices),
         )
     cdim = store.write("customer_dim", m.customer_dim)
     sdim = store.write("subscription_dim", m.subscription_dim)

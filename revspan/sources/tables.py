@@ -81,9 +81,17 @@ class TableStore:
 
     def _commit(self, name: str, seq: str, build: str, schema: T.StructType,
                 partition_column: str | None, layout: dict[str, str] | None) -> None:
-        record = [(seq, build, schema.json(), partition_column, layout)]
-        (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(self._commits(name)))
+        # The record is built from literals, so no row is shipped from Python.
+        if layout is None:
+            layout_col = F.lit(None).cast("map<string,string>")
+        else:
+            pairs = [F.lit(x) for kv in sorted(layout.items()) for x in kv]
+            layout_col = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
+        record = self.spark.range(1).select(
+            F.lit(seq).alias("seq"), F.lit(build).alias("build"), F.lit(schema.json()).alias("schema"),
+            F.lit(partition_column).cast("string").alias("partition_column"), layout_col.alias("layout"),
+        )
+        record.write.mode("append").json(self._commits(name))
         self._known[name] = {"seq": seq, "build": build, "schema": schema.json(),
                              "partition_column": partition_column, "layout": layout}
 
