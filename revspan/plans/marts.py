@@ -138,17 +138,16 @@ def monthly_billed_revenue(invoices: DataFrame) -> DataFrame:
     """Billable NZD revenue per subscription and invoice month.
 
     Billable rows are distinct staged rows with a status other than VOIDED.
-    The rows are shuffled once, on (subscription, month): that partitioning
-    serves both the de-duplication and the sum, and spreads even a very large
-    account over its many subscription-months.
+    Both steps combine map-side: copies of a row collapse before the first
+    shuffle (which hashes whole rows, so a hot subscription-month is spread
+    out), and partial sums collapse each subscription-month before the second.
+    No key, however large its share of invoices, is gathered in one task.
     """
     st = F.col("status")
-    rows = invoices.where(st.isNotNull() & (st != F.lit("VOIDED"))).withColumn(
-        "month_date", month_floor("invoice_date"))
+    rows = invoices.where(st.isNotNull() & (st != F.lit("VOIDED")))
     return (
-        rows.repartition("subscription_id", "month_date")
-        .distinct()
-        .groupBy("subscription_id", "month_date")
+        rows.distinct()
+        .groupBy("subscription_id", month_floor("invoice_date").alias("month_date"))
         .agg(F.sum("total_nzd").cast(REVENUE_TYPE).alias("revenue_nzd"))
     )
 

@@ -149,13 +149,14 @@ class TableStore:
         return sorted(r["v"] for r in rows if r["v"] is not None)
 
     def replace_partitions(self, name: str, df: DataFrame, values: list[str],
-                           partition_by: str | None = None) -> DataFrame:
+                           partition_by: str | None = None, drop: list[str] | None = None) -> DataFrame:
         """Rewrite only the listed partitions of ``name`` with the rows of ``df``.
 
         ``df`` must hold exactly the new rows of those partitions. Partitions
         not listed keep the files of the build that already holds them.
         Replaying the same rewrite gives the same table. A table that does not
-        exist yet is created, partitioned by ``partition_by``.
+        exist yet is created, partitioned by ``partition_by``. Partitions in
+        ``drop`` leave the table (their rows are expected to be in ``df``).
         """
         if not self.exists(name):
             seq, build = self._new_build(name)
@@ -172,6 +173,8 @@ class TableStore:
             layout = {v: rec["build"] for v in self.partition_values(name)}
         seq, build = self._new_build(name)
         self._writer(df, part).parquet(build)
+        for v in drop or []:
+            layout.pop(v, None)
         for v in values:
             layout[v] = build
         schema = T.StructType.fromJson(json.loads(rec["schema"]))

@@ -61,31 +61,55 @@ class MonthlyRevenueLog:
     Each micro-batch stores only the partial sums of its own new distinct
     rows, as one partition keyed by batch id: a replayed batch rewrites its
     own partition with the same rows. The running total is the sum over all
-    partials, so a late invoice simply adds to its own month.
+    partials, so a late invoice simply adds to its own month. Once more than
+    ``compact_after`` partitions exist, all batches before the current one
+    (which Spark never replays) are folded into a single partition.
     """
 
-    def __init__(self, store, name: str = "monthly_revenue_partials"):
+    def __init__(self, store, name: str = "monthly_revenue_partials", compact_after: int = 32):
         self.store = store
         self.name = name
+        self.compact_after = compact_after
+
+    @staticmethod
+    def _batch_part(batch_id: int) -> str:
+        return f"b{int(batch_id):012d}"
 
     def add(self, batch_rows: DataFrame, batch_id: int) -> None:
         st = F.col("status")
+        billable = st.isNotNull() & (st != F.lit("VOIDED"))
+        part = self._batch_part(batch_id)
         partial = (
             batch_rows.groupBy("subscription_id", month_floor("invoice_date").alias("month_date"))
             .agg(
-                F.sum(F.when(st.isNotNull() & (st != F.lit("VOIDED")), F.col("total_nzd"))).alias("revenue_nzd"),
-                F.count(F.when(st.isNotNull() & (st != F.lit("VOIDED")), F.lit(1))).alias("billable_rows"),
+                F.sum(F.when(billable, F.col("total_nzd"))).cast(REVENUE_TYPE).alias("revenue_nzd"),
+                F.count(F.when(billable, F.lit(1))).alias("billable_rows"),
                 F.max("invoice_date").alias("latest_invoice_date"),
             )
-            .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+            .withColumn("part", F.lit(part))
+        )
+        self.store.replace_partitions(self.name, partial, [part], partition_by="part")
+        parts = self.store.partition_values(self.name)
+        if len(parts) > self.compact_after:
+            self._compact([p for p in parts if p != part], batch_id)
+
+    def _compact(self, older: list[str], batch_id: int) -> None:
+        folded = self._totals(self.store.read(self.name).where(F.col("part").isin(older))).withColumn(
+            "part", F.lit(f"upto{int(batch_id) - 1:012d}"))
+        self.store.replace_partitions(self.name, folded, [f"upto{int(batch_id) - 1:012d}"], drop=older)
+
+    @staticmethod
+    def _totals(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("subscription_id", "month_date").agg(
+            F.sum("revenue_nzd").cast(REVENUE_TYPE).alias("revenue_nzd"),
+            F.sum("billable_rows").alias("billable_rows"),
+            F.max("latest_invoice_date").alias("latest_invoice_date"),
         )
-        self.store.replace_partitions(self.name, partial, [str(int(batch_id))], partition_by="batch_id")
 
     def billed(self) -> DataFrame:
         """Billable revenue per subscription and month over everything arrived."""
-        p = self.store.read(self.name).where(F.col("billable_rows") > 0)
-        return p.groupBy("subscription_id", "month_date").agg(
-            F.sum("revenue_nzd").cast(REVENUE_TYPE).alias("revenue_nzd"))
+        t = self._totals(self.store.read(self.name))
+        return t.where(F.col("billable_rows") > 0).select("subscription_id", "month_date", "revenue_nzd")
 
     def anchor(self) -> DataFrame:
         """Month of the latest invoice of any status arrived so far."""
@@ -94,14 +118,14 @@ class MonthlyRevenueLog:
 
 def stream_monthly_revenue(spark: SparkSession, source_dir: str, store, checkpoint: str,
                            file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                           on_batch=None) -> DataFrame:
+                           on_batch=None, compact_after: int = 32) -> DataFrame:
     """Maintain billable revenue per subscription and month as invoices arrive.
 
     Copies of earlier rows are dropped by streaming de-duplication; each
     batch then adds its partial sums to the log, and ``on_batch(log)`` (if
     given) runs after every batch, e.g. to republish a report.
     """
-    log = MonthlyRevenueLog(store)
+    log = MonthlyRevenueLog(store, compact_after=compact_after)
     rows = clean_invoices(raw_stream(spark, source_dir, "billing_invoices", file_glob, max_files_per_trigger))
 
     def apply(df: DataFrame, batch_id: int) -> None:

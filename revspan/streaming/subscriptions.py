@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revspan.operators.dedup import latest_by_key, merge_latest
 from revspan.plans.staging import clean_subscriptions
@@ -12,24 +13,34 @@ from revspan.streaming.sources import raw_stream, run_to_end
 class SubscriptionState:
     """Stored table with the latest version of each subscription id.
 
-    Each merge writes a new build of the table from the previous build and
+    The table is laid out in ``buckets`` hash buckets of the id. A merge
+    rewrites only the buckets its batch touches, from their stored rows and
     the batch; latest ``updated_at`` wins, so replaying a batch, or merging
     batches out of order, leaves the same table.
     """
 
-    def __init__(self, store, name: str = "subscription_state"):
+    def __init__(self, store, name: str = "subscription_state", buckets: int = 64):
         self.store = store
         self.name = name
+        self.buckets = buckets
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.where(F.col("subscription_id").isNotNull()).withColumn(
+            "bucket", F.pmod(F.xxhash64("subscription_id"), F.lit(self.buckets)).cast("string"))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        if self.store.exists(self.name):
-            merged = merge_latest(self.store.read(self.name), batch, "subscription_id", "updated_at")
-        else:
-            merged = latest_by_key(batch, "subscription_id", "updated_at")
-        return self.store.write(self.name, merged)
+        keyed = self._bucketed(batch)
+        if not self.store.exists(self.name):
+            self.store.write(self.name, latest_by_key(keyed, "subscription_id", "updated_at"), partition_by="bucket")
+            return self.read()
+        touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+        current = self.store.read(self.name).where(F.col("bucket").isin(touched))
+        merged = merge_latest(current, keyed, "subscription_id", "updated_at")
+        self.store.replace_partitions(self.name, merged, touched)
+        return self.read()
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name)
+        return self.store.read(self.name).drop("bucket")
 
 
 def stream_subscription_upsert(spark, source_dir: str, store, checkpoint: str, file_glob: str | None = None,

@@ -22,10 +22,13 @@ def test_no_python_and_no_cartesian(spark, data_root, name):
     assert "CartesianProduct" not in plan
 
 
-def test_billed_revenue_shuffles_once(spark, data_root):
+def test_billed_revenue_combines_before_each_shuffle(spark, data_root):
     df = jobs.monthly_billed_revenue(spark, str(data_root / "sf0.001"))
     df.collect()
-    assert plan_of(df).count("Exchange") == 1
+    plan = plan_of(df)
+    # map-side partial aggregation: copies collapse, then partial sums per subscription-month
+    assert "partial_sum" in plan
+    assert plan.count("Exchange") == 2
 
 
 def test_fact_has_no_range_join(spark, data_root):

@@ -133,3 +133,18 @@ def test_grr_refresh_equals_batch_report(spark, data_root):
     d = str(data_root / "odd")
     assert_same_rows(jobs.streaming_grr_refresh(spark, d).collect(),
                      [tuple(r) for r in jobs.grr_by_segment(spark, d).collect()])
+
+
+def test_revenue_log_compaction_keeps_totals(spark, data_root):
+    from revspan.streaming import invoices as si
+
+    d = str(data_root / "odd")
+    _, paths = split_files(spark, d, "billing_invoices", 5)
+    root = fresh(spark, "compact")
+    for i, p in enumerate(paths):
+        spark.read.parquet(p).coalesce(1).write.parquet(f"{root}/src/b{i}")
+    store = TableStore(spark, f"{root}/store")
+    out = si.stream_monthly_revenue(spark, f"{root}/src", store, f"{root}/ck", max_files_per_trigger=1,
+                                    compact_after=2)
+    assert len(store.partition_values("monthly_revenue_partials")) <= 3
+    assert_same_rows(out.collect(), [tuple(r) for r in jobs.monthly_billed_revenue(spark, d).collect()])
