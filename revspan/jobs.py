@@ -198,6 +198,16 @@ def grr_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.grr_total(_detail(m), m.customer_dim)
 
 
+def grr_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    return retention.grr_by_industry(_detail(m), m.customer_dim)
+
+
+def logo_retention_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    return retention.logo_retention_by_segment(_detail(m), m.customer_dim)
+
+
 def net_revenue_retention_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _marts(spark, tables_dir)
     return retention.net_revenue_retention_by_segment(_detail(m), m.customer_dim)

@@ -114,6 +114,27 @@ def grr_total(detail: DataFrame, cdim: DataFrame) -> DataFrame:
     return revenue_retention(detail, cdim, [])
 
 
+def grr_by_industry(detail: DataFrame, cdim: DataFrame) -> DataFrame:
+    return revenue_retention(detail, cdim, ["industry"])
+
+
+def logo_retention_by_segment(detail: DataFrame, cdim: DataFrame) -> DataFrame:
+    """Share of cohort customers still billing something positive in the reporting month.
+
+    The count-based companion of GRR: each cohort customer counts once per
+    month and segment, whatever its revenue or number of dimension rows.
+    """
+    dims = cdim.select(F.col("canonical_company_id").alias("_cid"), "size_grouped").distinct()
+    j = detail.join(dims, detail["canonical_company_id"] == dims["_cid"])
+    kept = F.count_distinct(F.when(F.col("current_revenue_nzd") > 0, F.col("canonical_company_id")))
+    total = F.count_distinct("canonical_company_id")
+    return j.groupBy("reporting_month", "size_grouped").agg(
+        (kept.cast("double") / total.cast("double") * F.lit(100.0)).alias("logo_retention_pct"),
+        kept.alias("retained_customers"),
+        total.alias("cohort_customers"),
+    )
+
+
 def net_revenue_retention_by_segment(detail: DataFrame, cdim: DataFrame) -> DataFrame:
     return revenue_retention(detail, cdim, ["size_grouped"], measure="current_revenue_nzd", pct_name="nrr_pct")
 
