@@ -92,16 +92,15 @@ def subscription_dim(latest: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def activity_bounds(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
-    """First and last month of any start, end or invoice date (any status)."""
-    s = subscriptions.agg(
-        F.min(F.least("start_date", "end_date")).alias("_slo"),
-        F.max(F.greatest("start_date", "end_date")).alias("_shi"),
-    )
-    i = invoices.agg(F.min("invoice_date").alias("_ilo"), F.max("invoice_date").alias("_ihi"))
-    return s.crossJoin(i).select(
-        month_floor(F.least("_slo", "_ilo")).alias("min_month"),
-        month_floor(F.greatest("_shi", "_ihi")).alias("max_month"),
-    )
+    """First and last month of any start, end or invoice date (any status).
+
+    One aggregate over the union of the date columns, so the bounds come out
+    of a single partial-aggregation pass with no join.
+    """
+    dates = subscriptions.select(
+        F.least("start_date", "end_date").alias("_lo"), F.greatest("start_date", "end_date").alias("_hi")
+    ).unionByName(invoices.select(F.col("invoice_date").alias("_lo"), F.col("invoice_date").alias("_hi")))
+    return dates.agg(month_floor(F.min("_lo")).alias("min_month"), month_floor(F.max("_hi")).alias("max_month"))
 
 
 def month_dim(subscriptions: DataFrame, invoices: DataFrame, include_end: bool = False) -> DataFrame:
@@ -123,10 +122,8 @@ def month_dim_from_bounds(bounds: DataFrame, include_end: bool = False) -> DataF
 
 def widen_bounds(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two one-row activity bounds into the bounds of both."""
-    x = a.select(F.col("min_month").alias("_alo"), F.col("max_month").alias("_ahi"))
-    y = b.select(F.col("min_month").alias("_blo"), F.col("max_month").alias("_bhi"))
-    return x.crossJoin(y).select(
-        F.least("_alo", "_blo").alias("min_month"), F.greatest("_ahi", "_bhi").alias("max_month"))
+    both = a.select("min_month", "max_month").unionByName(b.select("min_month", "max_month"))
+    return both.agg(F.min("min_month").alias("min_month"), F.max("max_month").alias("max_month"))
 
 
 def term_month_expansion(subdim: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -68,11 +68,11 @@ def revenue_control_totals(fact: DataFrame, billed: DataFrame) -> DataFrame:
         F.sum("recognised_revenue_nzd").cast("decimal(30,2)").alias("fact_total"),
         F.count(F.lit(1)).alias("fact_rows"),
     )
-    b = billed.agg(
-        F.sum("revenue_nzd").cast("decimal(30,2)").alias("invoice_total"),
-        F.count(F.lit(1)).alias("billable_months"),
-    )
-    return f.crossJoin(b).select("fact_total", "invoice_total", "fact_rows", "billable_months")
+    # billing's totals join as scalar subqueries, each evaluated once
+    invoice_total = billed.agg(F.sum("revenue_nzd").cast("decimal(30,2)")).scalar()
+    billable_months = billed.agg(F.count(F.lit(1))).scalar()
+    return f.select("fact_total", invoice_total.alias("invoice_total"), "fact_rows",
+                    billable_months.alias("billable_months"))
 
 
 def revenue_reconciliation(totals: DataFrame) -> DataFrame:

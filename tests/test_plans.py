@@ -20,6 +20,7 @@ def test_no_python_and_no_cartesian(spark, data_root, name):
     plan = plan_of(getattr(jobs, name)(spark, str(data_root / "sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
 
 
 def test_billed_revenue_combines_before_each_shuffle(spark, data_root):
@@ -35,5 +36,4 @@ def test_fact_has_no_range_join(spark, data_root):
     plan = plan_of(jobs.subscription_month_fact(spark, str(data_root / "sf0.001")))
     term_plan = plan_of(jobs.term_month_expansion(spark, str(data_root / "sf0.001")))
     assert "BroadcastNestedLoopJoin" not in plan
-    # the only nested loop in the expansion joins two one-row bounds frames
-    assert term_plan.count("BroadcastNestedLoopJoin") <= 1
+    assert "BroadcastNestedLoopJoin" not in term_plan
