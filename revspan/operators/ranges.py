@@ -14,6 +14,28 @@ from pyspark.sql import functions as F
 from revspan.functions.calendar import month_floor
 
 
+# Spine grains and the interval between consecutive periods.
+GRAINS = {"day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAYS", "month": "INTERVAL 1 MONTH",
+          "quarter": "INTERVAL 3 MONTHS", "year": "INTERVAL 1 YEAR"}
+
+
+def date_spine(bounds: DataFrame, lo: str, hi: str, grain: str = "month", include_end: bool = False,
+               out: str = "period_start") -> DataFrame:
+    """Every period from ``lo`` up to ``hi`` of a one-row bounds frame.
+
+    ``hi`` is excluded unless ``include_end``; equal or NULL bounds give no
+    rows. Bounds are truncated to the grain first. The bounds stay inside the
+    plan, so nothing passes through the driver.
+    """
+    step = F.expr(GRAINS[grain])
+    unit = {"day": "day", "week": "week", "month": "month", "quarter": "quarter", "year": "year"}[grain]
+    a = F.date_trunc(unit, F.col(lo)).cast("date")
+    b = F.date_trunc(unit, F.col(hi)).cast("date")
+    end = b if include_end else b - step
+    periods = F.when(a <= end, F.sequence(a, end, step)).otherwise(F.array().cast("array<date>"))
+    return bounds.select(F.explode(periods).alias(out))
+
+
 def month_series(lo: Column, hi: Column) -> Column:
     """Array of first-of-month dates from ``lo`` to ``hi``, both included.
 

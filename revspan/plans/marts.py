@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revspan.functions import month_floor, month_parts
 from revspan.operators.dedup import latest_by_key
-from revspan.operators.ranges import expand_months, month_series
+from revspan.operators.ranges import date_spine, expand_months
 from revspan.plans import identity, staging
 from revspan.sources.raw import RawTables
 
@@ -115,8 +115,7 @@ def month_dim(subscriptions: DataFrame, invoices: DataFrame, include_end: bool =
 
 def month_dim_from_bounds(bounds: DataFrame, include_end: bool = False) -> DataFrame:
     """Calendar from a one-row ``(min_month, max_month)`` frame."""
-    hi = F.col("max_month") if include_end else F.add_months(F.col("max_month"), -1)
-    months = bounds.select(F.explode(month_series(F.col("min_month"), hi)).alias("month_date"))
+    months = date_spine(bounds, "min_month", "max_month", "month", include_end, out="month_date")
     return months.select("month_date", *month_parts("month_date"))
 
 

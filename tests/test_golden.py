@@ -221,3 +221,17 @@ def test_invalid_values_fail_the_job(spark, table, key, column, value):
         clean(df).collect()
     bad = validation.invalid_raw_values({table: df}).collect()
     assert [(r.column_name, r.row_id, r.raw_value) for r in bad] == [(column, key, value)]
+
+
+@pytest.mark.parametrize("grain, include_end, expected", [
+    ("month", False, 3), ("month", True, 4), ("quarter", True, 2),
+    ("day", False, (date(2024, 4, 2) - date(2024, 1, 15)).days), ("year", True, 1),
+])
+def test_date_spine_grains(spark, grain, include_end, expected):
+    from revspan.operators.ranges import date_spine
+
+    bounds = spark.createDataFrame([(date(2024, 1, 15), date(2024, 4, 2))], "lo date, hi date")
+    got = [r.period_start for r in date_spine(bounds, "lo", "hi", grain, include_end).collect()]
+    assert len(got) == expected and got == sorted(got)
+    empty = spark.createDataFrame([(date(2024, 1, 15), date(2024, 1, 20))], "lo date, hi date")
+    assert date_spine(empty, "lo", "hi", "month").count() == 0
