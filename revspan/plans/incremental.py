@@ -22,10 +22,15 @@ LANDED = "landed_invoices"
 
 
 class StoredFact:
-    """The monthly subscription fact kept in a table store, laid out by month."""
+    """The monthly subscription fact kept in a table store, laid out by month.
 
-    def __init__(self, store):
+    Each refresh adds one build folder holding the months it rewrote; once a
+    table reads from more than ``compact_after`` builds it is rewritten as one.
+    """
+
+    def __init__(self, store, compact_after: int = 24):
         self.store = store
+        self.compact_after = compact_after
 
     def build(self, raw: RawTables) -> DataFrame:
         """Store the fact from the raw tables as they are now."""
@@ -69,4 +74,9 @@ class StoredFact:
         sdim = st.read("subscription_dim")
         terms = m.term_month_expansion(sdim, cal.where(in_months))
         rows = m.subscription_month_fact(sdim, terms, m.monthly_billed_revenue(inv))
-        return st.replace_partitions(FACT, rows, months)
+        fact = st.replace_partitions(FACT, rows, months)
+        if st.build_count(LANDED) > self.compact_after:
+            st.compact(LANDED)
+        if st.build_count(FACT) > self.compact_after:
+            fact = st.compact(FACT)
+        return fact

@@ -139,6 +139,16 @@ class TableStore:
             out = out.unionByName(f)
         return out
 
+    def build_count(self, name: str) -> int:
+        """How many build folders the newest commit of ``name`` reads from."""
+        rec = self._latest(name)
+        return 1 if rec["layout"] is None else len(set(rec["layout"].values()))
+
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a partition-refreshed table as one build, keeping its rows."""
+        rec = self._latest(name)
+        return self.write(name, self.read(name), partition_by=rec["partition_column"])
+
     def partition_values(self, name: str) -> list[str]:
         """Partition values present in the newest build of a partitioned table."""
         rec = self._latest(name)

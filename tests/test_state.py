@@ -148,3 +148,22 @@ def test_revenue_log_compaction_keeps_totals(spark, data_root):
                                     compact_after=2)
     assert len(store.partition_values("monthly_revenue_partials")) <= 3
     assert_same_rows(out.collect(), [tuple(r) for r in jobs.monthly_billed_revenue(spark, d).collect()])
+
+
+def test_incremental_refreshes_equal_a_rebuild(spark, data_root):
+    from revspan.plans.incremental import StoredFact
+    from revspan.plans.marts import build_marts
+
+    d = str(data_root / "odd")
+    raw = read_raw_tables(spark, d)
+    pos = raw.invoices.withColumn("_pos", F.monotonically_increasing_id())
+    cuts = pos.agg(F.percentile_approx("_pos", [0.5, 0.7, 0.9], 100000)).first()[0]
+    first = pos.where(F.col("_pos") <= cuts[0]).drop("_pos")
+    batches = [pos.where((F.col("_pos") > lo) & (F.col("_pos") <= hi)).drop("_pos")
+               for lo, hi in zip(cuts, cuts[1:] + [2 ** 62])]
+    fact = StoredFact(TableStore(spark, fresh(spark, "refresh")), compact_after=2)
+    fact.build(raw.with_invoices(first))
+    for b in batches + batches[-1:]:            # the last batch is applied twice
+        out = fact.refresh(b)
+    assert fact.store.build_count("subscription_month_fact") <= 3
+    assert_same_rows(out.collect(), [tuple(r) for r in build_marts(raw).fact.collect()])
