@@ -13,11 +13,11 @@ _HERE = Path(__file__).parent
 
 
 def available() -> list[str]:
-    """Query names that have reference SQL."""
+    """Query names that have expected-result SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "retention_marts")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Complete DuckDB query text for ``name``."""
     base = (_HERE / "retention_marts.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text()

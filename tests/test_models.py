@@ -1,4 +1,4 @@
-"""Models are judged on held-out data against simple baselines."""
+"""Models are scored on held-out data against simple baselines."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
