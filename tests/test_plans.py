@@ -37,3 +37,11 @@ def test_fact_has_no_range_join(spark, data_root):
     term_plan = plan_of(jobs.term_month_expansion(spark, str(data_root / "sf0.001")))
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BroadcastNestedLoopJoin" not in term_plan
+
+
+def test_command_line_lists_every_job():
+    from revspan.__main__ import job_names
+
+    names = job_names()
+    assert "grr_by_segment" in names and "quality_report" in names
+    assert len(names) >= 60
