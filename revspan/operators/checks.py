@@ -7,7 +7,7 @@ aggregation so the table is scanned once however many rules apply to it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -101,14 +101,14 @@ def failing_ranges(df: DataFrame, partition: str, lo: str, hi: str) -> DataFrame
     Within each partition rows are ordered by ``lo`` then ``hi``. A gap, or
     an end equal to the next start, passes.
     """
-    w = Window.partitionBy(partition).orderBy(F.col(lo).asc_nulls_first(), F.col(hi).asc_nulls_first())
-    nxt = F.lead(F.col(lo)).over(w)
-    has_next = F.lead(F.lit(1)).over(w).isNotNull()
+    from revspan.operators.ordered import with_next_start
+
+    x = with_next_start(df.select(partition, lo, hi), partition, lo, hi)
     fails = (
         F.col(lo).isNull() | F.col(hi).isNull() | (F.col(lo) >= F.col(hi))
-        | (has_next & F.coalesce(F.col(hi) > nxt, F.lit(False)))
+        | (F.col("_has_next") & F.coalesce(F.col(hi) > F.col("_next_lo"), F.lit(False)))
     )
-    return df.select(partition, lo, hi, fails.alias("_fails")).where("_fails").drop("_fails")
+    return x.select(partition, lo, hi, fails.alias("_fails")).where("_fails").drop("_fails")
 
 
 def missing_months(calendar: DataFrame, column: str = "month_date") -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspan.operators.graph import chain_roots
+from revspan.operators.ordered import with_next_start
 
 
 def renewal_chain_lineage(latest: DataFrame) -> DataFrame:
@@ -28,12 +29,14 @@ def renewal_chain_lineage(latest: DataFrame) -> DataFrame:
 def term_successions(sdim: DataFrame) -> DataFrame:
     """Start of the account's next term and whether this term is the account's last.
 
-    Rows of one account are ordered by start then end date, NULLs first.
+    Rows of one account are ordered by start then end date, NULLs first. An
+    account with very many terms is split over its start months rather than
+    sorted in one task.
     """
-    w = Window.partitionBy("account_id").orderBy(F.col("start_date").asc_nulls_first(),
-                                                 F.col("end_date").asc_nulls_first())
-    return sdim.select(
+    x = with_next_start(sdim.select("account_id", "subscription_id", "start_date", "end_date"),
+                        "account_id", "start_date", "end_date")
+    return x.select(
         "account_id", "subscription_id", "start_date", "end_date",
-        F.lead("start_date").over(w).alias("next_start_date"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_last"),
+        F.col("_next_lo").alias("next_start_date"),
+        (~F.col("_has_next")).alias("is_last"),
     )

@@ -31,3 +31,36 @@ def test_table_preview_takes_the_smallest_ids(spark, data_root):
                  key=lambda v: (v is None, (v or "").encode()))
     assert len(got) == 10
     assert sorted(r.invoice_id.encode() for r in got) == sorted(i.encode() for i in ids[:10])
+
+
+def test_next_start_splits_a_large_group_consistently(spark):
+    import random
+    from datetime import date, timedelta
+
+    from revspan.operators.ordered import with_next_start
+
+    # made-up terms: one account holding most rows, ties, NULL bounds and a NULL account
+    rng = random.Random(9)
+    rows = []
+    for i in range(600):
+        acct = "hot" if i % 3 else rng.choice(["a", "b", None])
+        s = date(2019, 1, 1) + timedelta(days=rng.randrange(0, 2000))
+        e = s + timedelta(days=rng.choice([0, 30, 365]))
+        if i % 97 == 0:
+            s = None
+        rows.append((acct, s, e))
+    rows += [("hot", date(2020, 5, 5), date(2021, 5, 5))] * 3
+    df = spark.createDataFrame(rows, "account_id string, start_date date, end_date date")
+    got = Counter((r.account_id, r.start_date, r.end_date, r._next_lo, r._has_next)
+                  for r in with_next_start(df, "account_id", "start_date", "end_date").collect())
+    expected = Counter()
+    key = lambda t: tuple((v is not None, v) for v in t)
+    groups = {}
+    for a, s, e in rows:
+        groups.setdefault(a, []).append((s, e))
+    for a, terms in groups.items():
+        terms.sort(key=key)
+        for i, (s, e) in enumerate(terms):
+            nxt = terms[i + 1][0] if i + 1 < len(terms) else None
+            expected[(a, s, e, nxt, i + 1 < len(terms))] += 1
+    assert got == expected
