@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping duplicates."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -122,5 +123,5 @@ def missing_months(calendar: DataFrame, column: str = "month_date") -> DataFrame
 
 __all__ = [
     "null_counts", "duplicate_values", "invalid_values", "orphan_values", "out_of_range",
-    "duplicate_groups", "failing_ranges", "missing_months", "as_text", "_union",
+    "duplicate_groups", "failing_ranges", "missing_months", "as_text", "union_all",
 ]

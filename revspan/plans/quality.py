@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspan.operators import checks
-from revspan.operators.checks import _union
+from revspan.operators.checks import union_all
 from revspan.plans.marts import Marts
 from revspan.plans.reports import revenue_control_totals, revenue_reconciliation
 
@@ -111,7 +111,7 @@ def checked_tables(m: Marts, grr: DataFrame) -> dict[str, DataFrame]:
 
 def null_counts(t: dict[str, DataFrame]) -> DataFrame:
     """NULL rows for all 39 required columns, zero counts included."""
-    return _union([checks.null_counts(t[name], name, cols) for name, cols in NOT_NULL.items()])
+    return union_all([checks.null_counts(t[name], name, cols) for name, cols in NOT_NULL.items()])
 
 
 def null_required_fields(t: dict[str, DataFrame]) -> DataFrame:
@@ -119,11 +119,11 @@ def null_required_fields(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_ids(t: dict[str, DataFrame]) -> DataFrame:
-    return _union([checks.duplicate_values(t[name], name, col) for name, col in UNIQUE])
+    return union_all([checks.duplicate_values(t[name], name, col) for name, col in UNIQUE])
 
 
 def invalid_enum_values(t: dict[str, DataFrame]) -> DataFrame:
-    return _union([checks.invalid_values(t[name], name, col, allowed) for name, col, allowed in ACCEPTED])
+    return union_all([checks.invalid_values(t[name], name, col, allowed) for name, col, allowed in ACCEPTED])
 
 
 def orphan_references(t: dict[str, DataFrame]) -> DataFrame:
@@ -131,11 +131,11 @@ def orphan_references(t: dict[str, DataFrame]) -> DataFrame:
     for child, col, parent, pcol, where in RELATIONSHIPS:
         c = t[child] if where is None else t[child].where(where)
         frames.append(checks.orphan_values(c, child, col, t[parent], pcol))
-    return _union(frames)
+    return union_all(frames)
 
 
 def out_of_range_values(t: dict[str, DataFrame]) -> DataFrame:
-    return _union([checks.out_of_range(t[name], name, col, lo, hi) for name, col, lo, hi in RANGES])
+    return union_all([checks.out_of_range(t[name], name, col, lo, hi) for name, col, lo, hi in RANGES])
 
 
 def multiple_current_terms(sdim: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ def row_rule_counts(t: dict[str, DataFrame]) -> DataFrame:
                           F.col(f"_r{i}").alias("failures")) for i, (check, c, _) in enumerate(rs)]
         frames.append(counts.select(F.inline(F.array(*pairs))).select(
             F.lit(name).alias("table_name"), "check_name", "column_name", F.col("failures").cast("bigint")))
-    return _union(frames)
+    return union_all(frames)
 
 
 def unique_rule_counts(t: dict[str, DataFrame]) -> DataFrame:
@@ -224,7 +224,7 @@ def unique_rule_counts(t: dict[str, DataFrame]) -> DataFrame:
         frames.append(expected.join(dup, "column_name", "left").select(
             F.lit(name).alias("table_name"), F.lit("unique").alias("check_name"), "column_name",
             F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")))
-    return _union(frames)
+    return union_all(frames)
 
 
 def materialize(m: Marts, grr: DataFrame) -> tuple[Marts, DataFrame]:
@@ -263,4 +263,4 @@ def quality_report(m: Marts, grr: DataFrame, stored: bool = False) -> DataFrame:
     rows.append(_rule_rows("subscription_month_fact", "reconciliation", "recognised_revenue_nzd",
                            _count_of(recon)))
     rows.append(_rule_rows("month_dim", "no_gaps", "month_date", _count_of(calendar_gaps(m.month_dim))))
-    return _union(rows).select("table_name", "check_name", "column_name", F.col("failures").cast("bigint"))
+    return union_all(rows).select("table_name", "check_name", "column_name", F.col("failures").cast("bigint"))
