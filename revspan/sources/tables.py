@@ -12,7 +12,6 @@ retention of old builds is left to the operator of the shared folder.
 from __future__ import annotations
 
 import json
-import tempfile
 import time
 import uuid
 from collections import defaultdict
@@ -31,22 +30,17 @@ _COMMIT_SCHEMA = T.StructType([
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder shared by the whole cluster where jobs keep tables and checkpoints.
 
-    On a local master with no setting, a fresh scratch folder is made and
-    registered as the checkpoint folder; on a cluster the setting is required.
+    It is named by ``spark.checkpoint.dir``; without that setting it lies in
+    the warehouse, which is shared too.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="revspan-")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_revspan"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+    return root.rstrip("/")
 
 
 def new_store(spark: SparkSession, label: str) -> "TableStore":
