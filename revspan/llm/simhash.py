@@ -108,8 +108,6 @@ def _large_group_links(prints: DataFrame, bits: int) -> DataFrame:
     """Links through shared neighbours: two fingerprints are within ``bits`` exactly when
     changing up to half of that many bits in each can make them equal."""
     half = [sum(1 << i for i in chosen) for n in range((bits + 1) // 2 + 1) for chosen in combinations(range(64), n)]
-    if bits % 2:
-        raise ValueError("the largest bit distance must be even")
     signed = ",".join(str(m - (1 << 64) if m >> 63 else m) for m in half)
     flips = F.from_json(F.lit(f"[{signed}]"), "array<bigint>")
     near = prints.select("f", F.explode(flips).alias("flip")).select("f", F.col("f").bitwiseXOR("flip").alias("near"))
@@ -119,6 +117,8 @@ def _large_group_links(prints: DataFrame, bits: int) -> DataFrame:
 
 def close_fingerprints(prints: DataFrame, bits: int = 4, limit: int = PAIRWISE_LIMIT) -> DataFrame:
     """Links ``a``, ``b`` that connect all of the distinct values ``f`` at most ``bits`` apart."""
+    if bits % 2:
+        raise ValueError("the largest bit distance must be even")
     filed = _filed(prints, bits)
     sizes = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     small = filed.join(sizes.where(F.col("n") <= limit), "key").groupBy("key").agg(
@@ -151,6 +151,19 @@ def near_copies(docs: DataFrame, shingle: int = 4, bits: int = 4, key: str = "do
         key, F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_copies(docs: DataFrame, shingle: int = 4, bits: int = 4, key: str = "doc_id",
+                     text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns: of each component the one with the smallest key.
+
+    Rows without a key stay only if no other row of their component has one.
+    """
+    row = F.struct(F.isnull(key).alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    found = near_copies(docs.select(row.alias("_row"), F.col(text).alias("text")), shingle, bits, key="_row")
+    kept = found.where("_row = component_id").select(F.col("_row").alias("_kept"))
+    marked = docs.withColumn("_row", row)
+    return marked.join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))
