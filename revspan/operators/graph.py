@@ -19,40 +19,6 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reachable_pairs(edges: DataFrame) -> DataFrame:
-    """All ``(start, node, hops)`` with ``node`` reachable from ``start`` by 1+ links.
-
-    Breadth-first by level, so ``hops`` is the fewest links. Each level joins
-    only the newly reached pairs to the edges (semi-naive evaluation), and a
-    cycle ends because pairs already reached are not expanded again.
-    """
-    e = edges.select("src", "dst").distinct()
-    e = _checkpointed(e)
-    level = _checkpointed(e.select(F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(1).alias("hops")))
-    levels = [level]
-    seen = level.select("start", "node")
-    hops = 1
-    while True:
-        hops += 1
-        step = (
-            level.join(e, level["node"] == e["src"])
-            .select("start", F.col("dst").alias("node"))
-            .distinct()
-            .join(seen, ["start", "node"], "left_anti")
-            .withColumn("hops", F.lit(hops))
-        )
-        step = _checkpointed(step)
-        if step.isEmpty():
-            break
-        levels.append(step)
-        seen = _checkpointed(seen.unionByName(step.select("start", "node")))
-        level = step
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
-
-
 def resolve_survivors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Follow links from every node to the ids it reaches that have no link onward.
 
@@ -60,32 +26,32 @@ def resolve_survivors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Returns ``(node, survivor, hops)``: the single survivor and the fewest
     links to it, or NULLs when there are several survivors or a cycle is
     reachable. A node without links is its own survivor at 0 hops.
+
+    Ids without a link settle first; then, round by round, those whose targets
+    have all settled. Each keeps only its smallest and largest survivor, which
+    differ exactly if it has several. What never settles reaches a cycle.
     """
+    links = _checkpointed(edges.select("src", "dst").distinct())
     n = nodes.select("node").distinct()
-    pairs = reachable_pairs(edges)
-    on_cycle = pairs.where(F.col("start") == F.col("node")).select(F.col("start").alias("_c")).distinct()
-    has_out = edges.select(F.col("src").alias("_o")).distinct()
-    reach = n.select(F.col("node").alias("start"), F.col("node"), F.lit(0).alias("hops")).unionByName(
-        pairs.join(n.select(F.col("node").alias("start")), "start", "left_semi")
-    )
-    flagged = (
-        reach.join(has_out, reach["node"] == has_out["_o"], "left")
-        .join(on_cycle, reach["node"] == on_cycle["_c"], "left")
-        .select("start", "node", "hops",
-                F.col("_o").isNull().alias("_terminal"), F.col("_c").isNotNull().alias("_cyclic"))
-    )
-    per = flagged.groupBy("start").agg(
-        F.count_distinct(F.when(F.col("_terminal"), F.col("node"))).alias("_n"),
-        F.max(F.when(F.col("_terminal"), F.col("node"))).alias("_survivor"),
-        F.min(F.when(F.col("_terminal"), F.col("hops"))).alias("_hops"),
-        F.max(F.col("_cyclic").cast("int")).alias("_cycle"),
-    )
-    ok = (F.col("_n") == 1) & (F.col("_cycle") == 0)
-    return per.select(
-        F.col("start").alias("node"),
-        F.when(ok, F.col("_survivor")).alias("survivor"),
-        F.when(ok, F.col("_hops")).alias("hops"),
-    )
+    ends = n.unionByName(links.select(F.col("dst").alias("node"))).distinct().join(
+        links.select(F.col("src").alias("node")), "node", "left_anti")
+    settled = _checkpointed(ends.select("node", F.col("node").alias("low"), F.col("node").alias("high"),
+                                        F.lit(0).alias("hops")))
+    waiting = links
+    while True:
+        targets = settled.select(F.col("node").alias("dst"), "low", "high", "hops")
+        ready = waiting.join(targets, "dst", "left").groupBy("src").agg(
+            F.min("low").alias("low"), F.max("high").alias("high"), (F.min("hops") + 1).alias("hops"),
+            F.count(F.when(F.col("low").isNull(), 1)).alias("open"),
+        ).where("open = 0").select(F.col("src").alias("node"), "low", "high", "hops")
+        ready = _checkpointed(ready)
+        if ready.isEmpty():
+            break
+        settled = _checkpointed(settled.unionByName(ready))
+        waiting = _checkpointed(waiting.join(ready.select(F.col("node").alias("src")), "src", "left_anti"))
+    one = F.col("low") == F.col("high")
+    return n.join(settled, "node", "left").select(
+        "node", F.when(one, F.col("low")).alias("survivor"), F.when(one, F.col("hops")).alias("hops"))
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
