@@ -14,7 +14,7 @@ from revspan.operators.dedup import distinct_rows
 from revspan.plans import identity, lineage, marts as mart_plans, quality, reports, retention, staging, validation
 from revspan.plans.marts import Marts, build_marts, store_marts
 from revspan.sources import raw as raw_io
-from revspan.sources.tables import new_store
+from revspan.sources.tables import open_store
 from revspan.sources.views import publish_staging_views, publish_views, table_preview as preview
 
 
@@ -26,8 +26,13 @@ def _marts(spark: SparkSession, tables_dir: str) -> Marts:
     return build_marts(_raw(spark, tables_dir))
 
 
-def _stored_marts(spark: SparkSession, tables_dir: str, label: str, stage: bool = True):
-    store = new_store(spark, label)
+def mart_store(spark: SparkSession, tables_dir: str):
+    """The store that holds the marts built from ``tables_dir``; ``read(name)`` opens one of them again."""
+    return open_store(spark, "marts", tables_dir)
+
+
+def _stored_marts(spark: SparkSession, tables_dir: str, stage: bool = True):
+    store = mart_store(spark, tables_dir)
     return store, store_marts(_marts(spark, tables_dir), store, stage=stage)
 
 
@@ -36,8 +41,15 @@ def _detail(m: Marts) -> DataFrame:
     return retention.grr_customer_detail(cmr, retention.reporting_anchor(m.invoices))
 
 
-def _checked(spark: SparkSession, tables_dir: str, label: str) -> tuple[Marts, dict[str, DataFrame]]:
-    _, m = _stored_marts(spark, tables_dir, label)
+def _recent_detail(m: Marts) -> DataFrame:
+    """The report's detail from the invoices of its own two years alone."""
+    anchor = retention.reporting_anchor(m.invoices)
+    billed = mart_plans.monthly_billed_revenue(retention.reported_invoices(m.invoices, anchor))
+    return retention.grr_customer_detail(retention.customer_month_revenue_billed(billed, m.subscription_dim), anchor)
+
+
+def _checked(spark: SparkSession, tables_dir: str) -> tuple[Marts, dict[str, DataFrame]]:
+    _, m = _stored_marts(spark, tables_dir)
     grr = retention.grr_by_segment(_detail(m), m.customer_dim)
     return m, quality.checked_tables(m, grr)
 
@@ -114,21 +126,21 @@ def subscription_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the delivered versions into a stored current-state table."""
     from revspan.streaming.subscriptions import SubscriptionState
 
-    state = SubscriptionState(new_store(spark, "subscription_upsert"))
+    state = SubscriptionState(open_store(spark, "subscription_upsert", tables_dir))
     state.merge(staging.clean_subscriptions(_raw(spark, tables_dir).subscriptions))
     return state.read()
 
 
 def customer_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return new_store(spark, "customer_dim").write("customer_dim", _marts(spark, tables_dir).customer_dim)
+    return mart_store(spark, tables_dir).write("customer_dim", _marts(spark, tables_dir).customer_dim)
 
 
 def subscription_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return new_store(spark, "subscription_dim").write("subscription_dim", _marts(spark, tables_dir).subscription_dim)
+    return mart_store(spark, tables_dir).write("subscription_dim", _marts(spark, tables_dir).subscription_dim)
 
 
 def month_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return new_store(spark, "month_dim").write("month_dim", _marts(spark, tables_dir).month_dim)
+    return mart_store(spark, tables_dir).write("month_dim", _marts(spark, tables_dir).month_dim)
 
 
 def activity_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,12 +157,12 @@ def monthly_billed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subscription_month_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, m = _stored_marts(spark, tables_dir, "subscription_month_fact", stage=False)
+    _, m = _stored_marts(spark, tables_dir, stage=False)
     return m.fact
 
 
 def mart_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = _stored_marts(spark, tables_dir, "mart_table_write", stage=False)
+    store, _ = _stored_marts(spark, tables_dir, stage=False)
     return mart_plans.mart_row_counts(store)
 
 
@@ -177,12 +189,12 @@ def paying_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grr_customer_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _detail(_marts(spark, tables_dir))
+    return _recent_detail(_marts(spark, tables_dir))
 
 
 def grr_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: store the marts from the raw tables, then publish GRR by segment."""
-    _, m = _stored_marts(spark, tables_dir, "grr_by_segment", stage=False)
+    _, m = _stored_marts(spark, tables_dir, stage=False)
     report = retention.grr_by_segment(_detail(m), m.customer_dim)
     publish_views(spark, {"grr_by_segment": report})
     return report
@@ -190,31 +202,31 @@ def grr_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grr_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _marts(spark, tables_dir)
-    return retention.grr_by_country(_detail(m), m.customer_dim)
+    return retention.grr_by_country(_recent_detail(m), m.customer_dim)
 
 
 def grr_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _marts(spark, tables_dir)
-    return retention.grr_total(_detail(m), m.customer_dim)
+    return retention.grr_total(_recent_detail(m), m.customer_dim)
 
 
 def grr_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _marts(spark, tables_dir)
-    return retention.grr_by_industry(_detail(m), m.customer_dim)
+    return retention.grr_by_industry(_recent_detail(m), m.customer_dim)
 
 
 def logo_retention_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _marts(spark, tables_dir)
-    return retention.logo_retention_by_segment(_detail(m), m.customer_dim)
+    return retention.logo_retention_by_segment(_recent_detail(m), m.customer_dim)
 
 
 def net_revenue_retention_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _marts(spark, tables_dir)
-    return retention.net_revenue_retention_by_segment(_detail(m), m.customer_dim)
+    return retention.net_revenue_retention_by_segment(_recent_detail(m), m.customer_dim)
 
 
 def churned_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retention.churned_customers(_detail(_marts(spark, tables_dir)))
+    return retention.churned_customers(_recent_detail(_marts(spark, tables_dir)))
 
 
 def revenue_cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,23 +283,23 @@ def approx_segment_revenue_median(spark: SparkSession, tables_dir: str) -> DataF
 # Quality ---------------------------------------------------------------------
 
 def null_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.null_required_fields(_checked(spark, tables_dir, "null_required_fields")[1])
+    return quality.null_required_fields(_checked(spark, tables_dir)[1])
 
 
 def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_ids(_checked(spark, tables_dir, "duplicate_ids")[1])
+    return quality.duplicate_ids(_checked(spark, tables_dir)[1])
 
 
 def invalid_enum_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.invalid_enum_values(_checked(spark, tables_dir, "invalid_enum_values")[1])
+    return quality.invalid_enum_values(_checked(spark, tables_dir)[1])
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.orphan_references(_checked(spark, tables_dir, "orphan_references")[1])
+    return quality.orphan_references(_checked(spark, tables_dir)[1])
 
 
 def out_of_range_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.out_of_range_values(_checked(spark, tables_dir, "out_of_range_values")[1])
+    return quality.out_of_range_values(_checked(spark, tables_dir)[1])
 
 
 def multiple_current_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +319,7 @@ def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m, t = _checked(spark, tables_dir, "quality_report")
+    m, t = _checked(spark, tables_dir)
     return quality.quality_report(m, t["grr_by_segment"], stored=True)
 
 
@@ -315,53 +327,56 @@ def retention_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage, store the marts, store the assertion results and publish GRR by segment."""
     from revspan.plans.build import retention_mart_build as build
 
-    return build(_raw(spark, tables_dir), new_store(spark, "retention_mart_build"))
+    return build(_raw(spark, tables_dir), mart_store(spark, tables_dir))
 
 
 # Streaming -------------------------------------------------------------------
-# Each job streams the extract file of ``tables_dir`` through a fresh
-# checkpoint and returns the final table once everything available is done.
+# Each job streams one extract of ``tables_dir`` into a lasting store, takes up
+# where its last run stopped, and returns the stored table once everything
+# available is done.
+
+def _stream_store(spark: SparkSession, tables_dir: str, name: str, table: str):
+    from revspan.streaming.sources import table_source
 
-def _stream_store(spark: SparkSession, label: str):
-    store = new_store(spark, label)
-    return store, f"{store.root}/_checkpoints"
+    store = open_store(spark, name, tables_dir)
+    source, file_glob = table_source(spark, tables_dir, table)
+    return store, f"{store.root}/_checkpoints", source, file_glob
 
 
 def streaming_invoice_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     from revspan.streaming.invoices import stream_invoice_landing
 
-    store, ck = _stream_store(spark, "streaming_invoice_landing")
-    return stream_invoice_landing(spark, tables_dir, f"{store.root}/landed", f"{store.root}/quarantine", ck,
-                                  file_glob="billing_invoices.parquet")
+    store, ck, source, glob = _stream_store(spark, tables_dir, "streaming_invoice_landing", "billing_invoices")
+    return stream_invoice_landing(spark, source, f"{store.root}/landed", f"{store.root}/quarantine", ck, glob)
 
 
 def streaming_invoice_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     from revspan.streaming.invoices import stream_invoice_dedup
 
-    store, ck = _stream_store(spark, "streaming_invoice_dedup")
-    return stream_invoice_dedup(spark, tables_dir, f"{store.root}/distinct", ck, file_glob="billing_invoices.parquet")
+    store, ck, source, glob = _stream_store(spark, tables_dir, "streaming_invoice_dedup", "billing_invoices")
+    return stream_invoice_dedup(spark, source, f"{store.root}/distinct", ck, glob)
 
 
 def streaming_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     from revspan.streaming.invoices import stream_monthly_revenue
 
-    store, ck = _stream_store(spark, "streaming_monthly_revenue")
-    return stream_monthly_revenue(spark, tables_dir, store, ck, file_glob="billing_invoices.parquet")
+    store, ck, source, glob = _stream_store(spark, tables_dir, "streaming_monthly_revenue", "billing_invoices")
+    return stream_monthly_revenue(spark, source, store, ck, glob)
 
 
 def streaming_subscription_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from revspan.streaming.subscriptions import stream_subscription_upsert
 
-    store, ck = _stream_store(spark, "streaming_subscription_upsert")
-    return stream_subscription_upsert(spark, tables_dir, store, ck, file_glob="billing_subscriptions.parquet")
+    store, ck, source, glob = _stream_store(
+        spark, tables_dir, "streaming_subscription_upsert", "billing_subscriptions")
+    return stream_subscription_upsert(spark, source, store, ck, glob)
 
 
 def streaming_grr_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     from revspan.streaming.grr import stream_grr_refresh
 
-    store, ck = _stream_store(spark, "streaming_grr_refresh")
-    return stream_grr_refresh(spark, _raw(spark, tables_dir), tables_dir, store, ck,
-                              file_glob="billing_invoices.parquet")
+    store, ck, source, glob = _stream_store(spark, tables_dir, "streaming_grr_refresh", "billing_invoices")
+    return stream_grr_refresh(spark, _raw(spark, tables_dir), source, store, ck, glob)
 
 
 # Models ----------------------------------------------------------------------

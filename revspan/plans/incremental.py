@@ -24,13 +24,12 @@ LANDED = "landed_invoices"
 class StoredFact:
     """The monthly subscription fact kept in a table store, laid out by month.
 
-    Each refresh adds one build folder holding the months it rewrote; once a
-    table reads from more than ``compact_after`` builds it is rewritten as one.
+    Each refresh adds one build folder holding the months it rewrote. A month
+    lives in one build, so the fact never reads from more builds than months.
     """
 
-    def __init__(self, store, compact_after: int = 24):
+    def __init__(self, store):
         self.store = store
-        self.compact_after = compact_after
 
     def build(self, raw: RawTables) -> DataFrame:
         """Store the fact from the raw tables as they are now."""
@@ -61,8 +60,8 @@ class StoredFact:
         old_cal = st.read("month_dim")
         batch_bounds = batch.agg(month_floor(F.min("invoice_date")).alias("min_month"),
                                  month_floor(F.max("invoice_date")).alias("max_month"))
-        bounds = st.write("activity_bounds", m.widen_bounds(st.read("activity_bounds"), batch_bounds))
-        cal = st.write("month_dim", m.month_dim_from_bounds(bounds))
+        bounds = m.widen_bounds(st.read("activity_bounds"), batch_bounds)
+        cal = m.month_dim_from_bounds(bounds)
         gained = [r["v"] for r in cal.join(old_cal, "month_date", "left_anti")
                   .select(F.col("month_date").cast("string").alias("v")).collect()]
         landed = (st.read(LANDED).where(F.col("month_date").cast("string").isin(touched))
@@ -75,8 +74,7 @@ class StoredFact:
         terms = m.term_month_expansion(sdim, cal.where(in_months))
         rows = m.subscription_month_fact(sdim, terms, m.monthly_billed_revenue(inv))
         fact = st.replace_partitions(FACT, rows, months)
-        if st.build_count(LANDED) > self.compact_after:
-            st.compact(LANDED)
-        if st.build_count(FACT) > self.compact_after:
-            fact = st.compact(FACT)
+        # Stored last: until the fact has the new months, a rerun must still see them as gained.
+        st.write("month_dim", cal)
+        st.write("activity_bounds", bounds)
         return fact

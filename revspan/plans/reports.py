@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspan.functions import month_floor
-from revspan.plans.staging import billable_invoices
+from revspan.plans.staging import billable_invoices, billable_rows
 
 # Relative standard deviation asked of the distinct-count sketch; estimates
 # then fall well inside a 5% error band.
@@ -100,7 +100,8 @@ def top_accounts_by_revenue(invoices: DataFrame, n: int = 20) -> DataFrame:
 
 def approx_paying_accounts_by_month(invoices: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct paying accounts per invoice month (HyperLogLog++ sketch)."""
-    paid = billable_invoices(invoices).where((F.col("total_nzd") > 0) & F.col("account_id").isNotNull())
+    # Copies can't change a distinct count, so they need not be removed first.
+    paid = billable_rows(invoices).where((F.col("total_nzd") > 0) & F.col("account_id").isNotNull())
     return paid.groupBy(month_floor("invoice_date").alias("month_date")).agg(
         F.approx_count_distinct("account_id", rsd=rsd).cast("double").alias("paying_accounts"))
 

@@ -44,6 +44,13 @@ def reporting_anchor(invoices: DataFrame) -> DataFrame:
     return invoices.agg(month_floor(F.max("invoice_date")).alias("anchor_month"))
 
 
+def reported_invoices(invoices: DataFrame, anchor: DataFrame, lag: int = LAG_MONTHS,
+                      window: int = WINDOW_MONTHS) -> DataFrame:
+    """Invoices of the reported months and of the months a year before them."""
+    first = F.add_months(anchor.select("anchor_month").scalar(), 1 - window - lag)
+    return invoices.where(F.col("invoice_date") >= first)
+
+
 def paying_cohort(cmr: DataFrame, lag: int = LAG_MONTHS) -> DataFrame:
     """Customer-months with positive revenue, labelled with the month they are measured in."""
     return cmr.where(F.col("revenue_nzd") > 0).select(

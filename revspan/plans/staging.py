@@ -64,7 +64,12 @@ def clean_invoices(raw: DataFrame) -> DataFrame:
     )
 
 
-def billable_invoices(invoices: DataFrame) -> DataFrame:
-    """Distinct staged invoices whose status is set and is not exactly VOIDED."""
+def billable_rows(invoices: DataFrame) -> DataFrame:
+    """Staged invoice rows whose status is set and is not exactly VOIDED, re-delivered copies included."""
     st = F.col("status")
-    return invoices.where(st.isNotNull() & (st != F.lit("VOIDED"))).distinct()
+    return invoices.where(st.isNotNull() & (st != F.lit("VOIDED")))
+
+
+def billable_invoices(invoices: DataFrame) -> DataFrame:
+    """Distinct billable rows."""
+    return billable_rows(invoices).distinct()

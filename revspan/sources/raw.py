@@ -117,7 +117,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool = F
     return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS[table]])
 
 
-def write_raw_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_raw_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write raw text rows as a headed CSV extract that reads back unchanged."""
     out = df.coalesce(1) if single_file else df
     out.write.options(**_CSV_WRITE).mode("errorifexists").csv(path)

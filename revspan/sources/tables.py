@@ -11,11 +11,13 @@ retention of old builds is left to the operator of the shared folder.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
 from collections import defaultdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,9 +45,14 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_store(spark: SparkSession, label: str) -> "TableStore":
-    """A table store in a new folder under the shared storage root."""
-    return TableStore(spark, f"{storage_root(spark)}/revspan/{label}-{uuid.uuid4().hex[:12]}")
+def open_store(spark: SparkSession, name: str, tables_dir: str) -> "TableStore":
+    """The lasting store ``name`` of the tables built from one input folder.
+
+    Every run over the same folder gets the same store, so a new build
+    replaces the one before and a stream goes on where it stopped.
+    """
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{storage_root(spark)}/revspan/{name}-{source}")
 
 
 class TableStore:
@@ -54,8 +61,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Commit records this process wrote, so reading back needs no listing.
-        self._known: dict[str, dict] = {}
 
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -74,7 +79,8 @@ class TableStore:
         return df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by)
 
     def _commit(self, name: str, seq: str, build: str, schema: T.StructType,
-                partition_column: str | None, layout: dict[str, str] | None) -> None:
+                partition_column: str | None, layout: dict[str, str] | None) -> DataFrame:
+        """Make a build visible; returns its rows."""
         # The record is built from literals, so no row is shipped from Python.
         if layout is None:
             layout_col = F.lit(None).cast("map<string,string>")
@@ -86,35 +92,44 @@ class TableStore:
             F.lit(partition_column).cast("string").alias("partition_column"), layout_col.alias("layout"),
         )
         record.write.mode("append").json(self._commits(name))
-        self._known[name] = {"seq": seq, "build": build, "schema": schema.json(),
-                             "partition_column": partition_column, "layout": layout}
+        return self._rows({"build": build, "schema": schema.json(), "partition_column": partition_column,
+                           "layout": layout})
+
+    def _find_latest(self, name: str):
+        """The newest commit record, or None if the table was never stored.
+
+        Only a missing folder counts as that. Any other failure is raised, as
+        taking it for an empty table would make the next write drop all rows.
+        """
+        try:
+            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits(name))
+            rows = commits.orderBy(F.col("seq").desc()).limit(1).collect()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return rows[0] if rows else None
 
     def _latest(self, name: str):
-        if name in self._known:
-            return self._known[name]
-        commits = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits(name))
-        rows = commits.orderBy(F.col("seq").desc()).limit(1).collect()
-        if not rows:
+        found = self._find_latest(name)
+        if found is None:
             raise KeyError(f"no stored table named {name!r} under {self.root}")
-        return rows[0]
+        return found
 
     def exists(self, name: str) -> bool:
-        try:
-            self._latest(name)
-            return True
-        except Exception:
-            return False
+        return self._find_latest(name) is not None
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``df`` as the new build of ``name``; returns the stored rows."""
         seq, build = self._new_build(name)
         self._writer(df, partition_by).parquet(build)
-        self._commit(name, seq, build, df.schema, partition_by, None)
-        return self.read(name)
+        return self._commit(name, seq, build, df.schema, partition_by, None)
 
     def read(self, name: str) -> DataFrame:
         """The rows of the newest committed build of ``name``."""
-        rec = self._latest(name)
+        return self._rows(self._latest(name))
+
+    def _rows(self, rec) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(rec["schema"]))
         columns = schema.fieldNames()
         if rec["layout"] is None:
@@ -133,16 +148,6 @@ class TableStore:
             out = out.unionByName(f)
         return out
 
-    def build_count(self, name: str) -> int:
-        """How many build folders the newest commit of ``name`` reads from."""
-        rec = self._latest(name)
-        return 1 if rec["layout"] is None else len(set(rec["layout"].values()))
-
-    def compact(self, name: str) -> DataFrame:
-        """Rewrite a partition-refreshed table as one build, keeping its rows."""
-        rec = self._latest(name)
-        return self.write(name, self.read(name), partition_by=rec["partition_column"])
-
     def partition_values(self, name: str) -> list[str]:
         """Partition values present in the newest build of a partitioned table."""
         rec = self._latest(name)
@@ -165,8 +170,7 @@ class TableStore:
         if not self.exists(name):
             seq, build = self._new_build(name)
             self._writer(df, partition_by).parquet(build)
-            self._commit(name, seq, build, df.schema, partition_by, {v: build for v in values})
-            return self.read(name)
+            return self._commit(name, seq, build, df.schema, partition_by, {v: build for v in values})
         rec = self._latest(name)
         part = rec["partition_column"]
         if not part:
@@ -182,5 +186,4 @@ class TableStore:
         for v in values:
             layout[v] = build
         schema = T.StructType.fromJson(json.loads(rec["schema"]))
-        self._commit(name, seq, build, schema, part, layout)
-        return self.read(name)
+        return self._commit(name, seq, build, schema, part, layout)

@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspan.sources.raw import raw_schema
 
+# Keeps the rows seen so far on disk instead of in executor memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def table_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file name filter to stream ``<table>.parquet``, be it one file or a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.schema(raw_schema(table)).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    return (tables_dir, f"{table}.parquet") if single else (path, None)
+
 
 def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -15,6 +26,7 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
     delivery); ``file_glob`` picks the table's files when the folder holds
     other tables too.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(raw_schema(table)).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

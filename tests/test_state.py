@@ -161,9 +161,77 @@ def test_incremental_refreshes_equal_a_rebuild(spark, data_root):
     first = pos.where(F.col("_pos") <= cuts[0]).drop("_pos")
     batches = [pos.where((F.col("_pos") > lo) & (F.col("_pos") <= hi)).drop("_pos")
                for lo, hi in zip(cuts, cuts[1:] + [2 ** 62])]
-    fact = StoredFact(TableStore(spark, fresh(spark, "refresh")), compact_after=2)
+    fact = StoredFact(TableStore(spark, fresh(spark, "refresh")))
     fact.build(raw.with_invoices(first))
     for b in batches + batches[-1:]:            # the last batch is applied twice
         out = fact.refresh(b)
-    assert fact.store.build_count("subscription_month_fact") <= 3
     assert_same_rows(out.collect(), [tuple(r) for r in build_marts(raw).fact.collect()])
+
+
+def test_failed_read_is_not_taken_for_an_empty_table(spark, monkeypatch):
+    store = TableStore(spark, fresh(spark, "outage"))
+    assert not store.exists("t")
+    store.write("t", spark.createDataFrame([("a", 1), ("b", 2)], "part string, n int"), partition_by="part")
+
+    class Outage:
+        def __getattr__(self, name):
+            raise OSError("made-up storage timeout")
+
+    monkeypatch.setattr(TableStore, "_commits", lambda self, name: Outage().path)
+    new = spark.createDataFrame([("a", 9)], "part string, n int")
+    with pytest.raises(OSError):
+        store.replace_partitions("t", new, ["a"], partition_by="part")
+    monkeypatch.undo()
+    assert {tuple(r) for r in store.read("t").collect()} == {("a", 1), ("b", 2)}
+
+
+def test_commit_of_another_writer_is_seen(spark):
+    one = TableStore(spark, fresh(spark, "writers"))
+    two = TableStore(spark, one.root)
+    one.write("t", spark.range(3))
+    two.write("t", spark.range(5))
+    assert one.read("t").count() == 5
+
+
+@pytest.mark.parametrize("stop_after", range(5))
+def test_stopped_refresh_resumes_to_the_same_fact(spark, data_root, monkeypatch, stop_after):
+    from revspan.plans.incremental import StoredFact
+    from revspan.plans.marts import build_marts
+
+    raw = read_raw_tables(spark, str(data_root / "sf0.001"))
+    # The batch holds all invoices of the last months, so the calendar grows with it.
+    late = F.col("invoice_date") >= "2024-06-01"
+    subs = raw.subscriptions.where("end_date < '2024-06-01'")
+    raw = type(raw)(raw.companies, raw.accounts, subs, raw.invoices)
+    fact = StoredFact(TableStore(spark, fresh(spark, "stopped")))
+    fact.build(raw.with_invoices(raw.invoices.where(~late)))
+    commit, done = TableStore._commit, []
+
+    def stopping(self, *args):
+        if len(done) == stop_after:
+            raise KeyboardInterrupt
+        done.append(args[0])
+        return commit(self, *args)
+
+    monkeypatch.setattr(TableStore, "_commit", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        fact.refresh(raw.invoices.where(late))
+    monkeypatch.undo()
+    out = fact.refresh(raw.invoices.where(late))
+    assert_same_rows(out.collect(), [tuple(r) for r in build_marts(raw).fact.collect()])
+
+
+@pytest.mark.parametrize("job", ["streaming_invoice_landing", "streaming_invoice_dedup", "streaming_monthly_revenue",
+                                 "streaming_subscription_upsert", "streaming_grr_refresh"])
+def test_streams_read_tables_of_many_files_and_go_on_after_a_stop(spark, data_root, job):
+    from revspan import jobs
+
+    whole = str(data_root / "sf0.001")
+    expected = [tuple(r) for r in getattr(jobs, job)(spark, whole).collect()]
+    parts = fresh(spark, "folders")
+    for table in ("crm_companies", "billing_accounts", "billing_subscriptions", "billing_invoices"):
+        rows = spark.read.parquet(f"{whole}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{parts}/{table}.parquet")
+    assert len(expected) > 0
+    for _ in range(2):  # the second run finds nothing new and returns the same table
+        assert_same_rows(getattr(jobs, job)(spark, parts).collect(), expected)
