@@ -110,7 +110,7 @@ def _large_group_links(prints: DataFrame, bits: int) -> DataFrame:
     half = [sum(1 << i for i in chosen) for n in range((bits + 1) // 2 + 1) for chosen in combinations(range(64), n)]
     signed = ",".join(str(m - (1 << 64) if m >> 63 else m) for m in half)
     flips = F.from_json(F.lit(f"[{signed}]"), "array<bigint>")
-    near = prints.select("f", F.explode(flips).alias("flip")).select("f", F.col("f").bitwiseXOR("flip").alias("near"))
+    near = prints.select("f", F.explode(flips).alias("flip")).select("f", F.col("f").bitwiseXOR(F.col("flip")).alias("near"))
     return near.join(near.groupBy("near").agg(F.min("f").alias("b"), F.max("f").alias("c")).where("b < c"), "near") \
         .where("f > b").select(F.col("f").alias("a"), "b").distinct()
 
