@@ -66,15 +66,14 @@ class LanguageModel:
         table[self.grams] = np.arange(1, len(self.grams) + 1)
         return table
 
-    def score(self, texts: pa.Array, table: np.ndarray, rows: int = 256) -> np.ndarray:
+    def score(self, texts: pa.Array, table: np.ndarray, rows: int = 128) -> np.ndarray:
         """Regression value of each text and language."""
-        data, offsets = byte_view(_lower(texts))
         out = np.empty((len(texts), len(self.languages)), np.float32)
         for a in range(0, len(texts), rows):
-            b = min(a + rows, len(texts))
-            presence = np.array([_presence(data[offsets[i]: offsets[i + 1]], table, len(self.grams))
-                                 for i in range(a, b)], np.float32)
-            out[a:b] = self.kernel(presence) @ self.weights
+            data, offsets = byte_view(_lower(texts.slice(a, rows)))
+            presence = np.array([_presence(data[i:j], table, len(self.grams)) for i, j in zip(offsets, offsets[1:])],
+                                np.float32)
+            out[a: a + rows] = self.kernel(presence) @ self.weights
         return out
 
 
@@ -106,11 +105,16 @@ def fit(texts: list[str], languages: list[str], ridge: float = 1e-3) -> Language
 def training_sample(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     size: int = TRAINING_TEXTS) -> DataFrame:
     """At most ``size`` labelled texts, about as many of each language, the same ones on every run."""
-    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    counts = known.groupBy(lang).agg(F.count("*").alias("_texts"))
-    # Ranking by a hash times the language's size evens the languages out.
-    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) * F.col("_texts")
-    return known.join(counts, lang).orderBy(draw, key).select(text, lang).limit(size)
+    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.xxhash64(key, text).alias("row"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    counts = known.groupBy("lang").agg(F.count("*").alias("texts"))
+    # Ranking by a hash times the language's size evens the languages out. Only hashes are
+    # sorted; the texts are fetched for the rows that were drawn.
+    draw = F.pmod("row", F.lit(1 << 30)) * F.col("texts")
+    drawn = known.select("row", "lang").join(F.broadcast(counts), "lang").groupBy("row").agg(
+        F.min(draw).alias("draw")).orderBy("draw", "row").limit(size)
+    return known.join(F.broadcast(drawn), "row").groupBy("row").agg(
+        F.first("text").alias("text"), F.first("lang").alias("lang")).select("text", "lang")
 
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel | None:
