@@ -57,9 +57,11 @@ def _jumps(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         levels.append(climbing.select("tree", "node", "up"))
         above = state.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
                              F.col("depth").alias("more"), F.col("score").alias("added"))
-        state = state.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("added", F.lit(0.0))).alias("score"))
+        moved = climbing.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("score") + F.col("added")).alias("score"))
+        # Messages that are at the top already take no part in further joins.
+        state = state.where("up is null").unionByName(moved)
 
 
 def best_branches(messages: DataFrame, tree: str, branches: int = 1) -> DataFrame:
