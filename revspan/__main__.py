@@ -15,13 +15,14 @@ from revspan.session import build_session
 
 def job_names() -> list[str]:
     return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-                  if not n.startswith("_") and f.__module__ == jobs.__name__)
+                  if not n.startswith("_") and f.__module__ == jobs.__name__
+                  and f.__annotations__["return"] == "DataFrame")
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="revspan", description="Run a revspan job on a folder of raw extracts.")
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("tables_dir")
+    parser.add_argument("tables_dir", help="folder of <table>.parquet, or of <table>.csv for csv_retention_report")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")

@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revspan.operators.dedup import distinct_rows
-from revspan.plans import identity, lineage, marts as mart_plans, quality, reports, retention, staging, validation
+from revspan.plans import (
+    identity, lineage, marts as mart_plans, profile, quality, quarantine, renewals, reports, retention, staging,
+    validation,
+)
 from revspan.plans.marts import Marts, build_marts, store_marts
 from revspan.sources import raw as raw_io
-from revspan.sources.tables import open_store
+from revspan.sources.tables import TableStore, open_store, storage_root
 from revspan.sources.views import publish_staging_views, publish_views, table_preview as preview
 
 
@@ -26,11 +29,16 @@ def _marts(spark: SparkSession, tables_dir: str) -> Marts:
     return build_marts(_raw(spark, tables_dir))
 
 
-def mart_store(spark: SparkSession, tables_dir: str):
+def mart_store(spark: SparkSession, tables_dir: str) -> TableStore:
     """The store that holds the marts built from ``tables_dir``; ``read(name)`` opens one of them again."""
     return open_store(spark, "marts", tables_dir)
 
 
+def csv_report_store(spark: SparkSession) -> TableStore:
+    """The store that ``csv_retention_report`` fills."""
+    return TableStore(spark, f"{storage_root(spark)}/revspan/csv_report")
+
+
 def _stored_marts(spark: SparkSession, tables_dir: str, stage: bool = True):
     store = mart_store(spark, tables_dir)
     return store, store_marts(_marts(spark, tables_dir), store, stage=stage)
@@ -41,10 +49,15 @@ def _detail(m: Marts) -> DataFrame:
     return retention.grr_customer_detail(cmr, retention.reporting_anchor(m.invoices))
 
 
+def _recent_billed(m: Marts) -> tuple[DataFrame, DataFrame]:
+    """Monthly billed revenue of the reported months and those a year before them, and the reporting anchor."""
+    anchor = retention.reporting_anchor(m.invoices)
+    return mart_plans.monthly_billed_revenue(retention.reported_invoices(m.invoices, anchor)), anchor
+
+
 def _recent_detail(m: Marts) -> DataFrame:
     """The report's detail from the invoices of its own two years alone."""
-    anchor = retention.reporting_anchor(m.invoices)
-    billed = mart_plans.monthly_billed_revenue(retention.reported_invoices(m.invoices, anchor))
+    billed, anchor = _recent_billed(m)
     return retention.grr_customer_detail(retention.customer_month_revenue_billed(billed, m.subscription_dim), anchor)
 
 
@@ -81,7 +94,7 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_view_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish_staging_views(spark, _raw(spark, tables_dir))
+    return publish_staging_views(spark, tables_dir)
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +105,22 @@ def invoice_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_rows(staging.clean_invoices(_raw(spark, tables_dir).invoices))
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = raw_io.read_raw_table(spark, tables_dir, raw_io.INVOICE_FEED)
+    return quarantine.quarantine_report(feed, open_store(spark, "quarantine_report", tables_dir))
+
+
+def csv_retention_report(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Land ``<csv_dir>/<table>.csv`` (files or folders), build the marts and publish GRR by segment.
+
+    All tables lie in ``csv_report_store``; a run over another folder replaces them.
+    """
+    from revspan.plans.build import report_from_csv
+
+    extracts = {table: f"{csv_dir.rstrip('/')}/{table}.csv" for table in raw_io.RAW_COLUMNS}
+    return report_from_csv(extracts, csv_report_store(spark))
+
+
 # Identity --------------------------------------------------------------------
 
 def company_alias_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,6 +195,18 @@ def mart_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_plans.mart_row_counts(store)
 
 
+def stored_mart_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile the stored marts; they are built only if no earlier run left them."""
+    store = mart_store(spark, tables_dir)
+    if not all(store.exists(name) for name in mart_plans.MART_TABLES):
+        _stored_marts(spark, tables_dir, stage=False)
+    return profile.profile_stored(store, mart_plans.MART_TABLES)
+
+
+def subscription_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return renewals.subscription_version_history(clean_subscriptions(spark, tables_dir))
+
+
 def term_successions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage.term_successions(_marts(spark, tables_dir).subscription_dim)
 
@@ -229,6 +270,12 @@ def churned_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.churned_customers(_recent_detail(_marts(spark, tables_dir)))
 
 
+def renewal_lineage_grr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    billed, anchor = _recent_billed(m)
+    return renewals.renewal_lineage_grr(billed, lineage.renewal_chain_lineage(m.latest_subscriptions), anchor)
+
+
 def revenue_cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.revenue_cohort_matrix(retention.customer_month_revenue(_marts(spark, tables_dir).fact))
 
@@ -240,6 +287,29 @@ def billed_revenue_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.billed_revenue_by_segment(retention.customer_month_revenue(m.fact), m.customer_dim)
 
 
+def revenue_bridge_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    billed, anchor = _recent_billed(m)
+    revenue = retention.customer_month_revenue_billed(billed, m.subscription_dim)
+    return reports.revenue_bridge_by_segment(revenue, m.customer_dim, anchor)
+
+
+def renewal_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    return renewals.renewal_rate_by_segment(m.subscription_dim, m.customer_dim)
+
+
+def upcoming_renewals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    billed, _ = _recent_billed(m)
+    return renewals.upcoming_renewals(m.subscription_dim, m.latest_subscriptions, m.invoices, billed)
+
+
+def cross_account_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    return reports.cross_account_invoices(m.invoices, m.latest_subscriptions, m.owners)
+
+
 def active_subscriptions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.active_subscriptions_by_month(_marts(spark, tables_dir).fact)
 
@@ -379,6 +449,13 @@ def streaming_grr_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_grr_refresh(spark, _raw(spark, tables_dir), source, store, ck, glob)
 
 
+def streaming_month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revspan.streaming.month_close import stream_month_close
+
+    store, ck, source, glob = _stream_store(spark, tables_dir, "streaming_month_close", raw_io.INVOICE_FEED)
+    return stream_month_close(spark, source, store, ck, glob)
+
+
 # Models ----------------------------------------------------------------------
 
 def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:

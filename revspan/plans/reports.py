@@ -126,3 +126,56 @@ def approx_segment_revenue_median(cmr: DataFrame, cdim: DataFrame, accuracy: int
         F.count_distinct("canonical_company_id").alias("paying_customers"),
         F.percentile_approx(F.col("revenue_nzd").cast("double"), 0.5, accuracy).alias("median_revenue_nzd"),
     )
+
+
+def revenue_bridge_by_segment(cmr: DataFrame, cdim: DataFrame, anchor: DataFrame) -> DataFrame:
+    """Revenue a year ago, what changed it, and revenue now, per month and size segment.
+
+    Every customer-month counts twice, as the closing amount of its own month
+    and as the opening amount of the month a year later, so no join of the
+    two years is needed. A customer counts once in each of its segments.
+    """
+    last = anchor.select("anchor_month").scalar()
+    zero = F.lit(0).cast("decimal(30,2)")
+    sides = F.array(
+        F.struct(F.col("month_date").alias("reporting_month"), zero.alias("opening"), F.col("revenue_nzd").alias("closing")),
+        F.struct(F.add_months("month_date", 12).alias("reporting_month"), F.col("revenue_nzd").alias("opening"),
+                 zero.alias("closing")))
+    months = cmr.where(F.col("canonical_company_id").isNotNull()).select("canonical_company_id", F.inline(sides)).where(
+        (F.col("reporting_month") > F.add_months(last, -12)) & (F.col("reporting_month") <= last)
+    ).groupBy("canonical_company_id", "reporting_month").agg(
+        F.sum("opening").alias("opening"), F.sum("closing").alias("closing"),
+    ).where("opening <> 0 OR closing <> 0")
+    before, now = F.col("opening") > 0, F.col("closing") > 0
+    kinds = {
+        "new": ~before & now,
+        "expansion": before & now & (F.col("closing") > F.col("opening")),
+        "contraction": before & now & (F.col("closing") < F.col("opening")),
+        "churned": before & ~now,
+        "other": ~before & ~now,
+    }
+    total = lambda amount, name: F.sum(amount).cast("decimal(38,2)").alias(f"{name}_nzd")
+    change = F.col("closing") - F.col("opening")
+    segments = cdim.select("canonical_company_id", "size_grouped").distinct()
+    return months.join(segments, "canonical_company_id").groupBy("reporting_month", "size_grouped").agg(
+        total("opening", "opening"), *[total(F.when(is_kind, change).otherwise(0), name) for name, is_kind in kinds.items()],
+        total("closing", "closing"))
+
+
+def cross_account_invoices(invoices: DataFrame, latest: DataFrame, owners: DataFrame) -> DataFrame:
+    """Billable invoices on another account than their subscription's.
+
+    ``crosses_customers`` tells whether the two accounts share no customer, so
+    that a report credits one customer with revenue billed to another.
+    """
+    subscriptions = latest.select("subscription_id", F.col("account_id").alias("subscription_account_id"))
+    found = billable_invoices(invoices).withColumnRenamed("account_id", "invoice_account_id").join(
+        subscriptions, "subscription_id").where("invoice_account_id <> subscription_account_id")
+    accounts = ["invoice_account_id", "subscription_account_id"]
+    customer = lambda account: owners.select(F.col("account_id").alias(account), "canonical_company_id").distinct()
+    shared = found.select(*accounts).distinct().join(customer(accounts[0]), accounts[0]).join(
+        customer(accounts[1]), [accounts[1], "canonical_company_id"],
+    ).select(*accounts, F.lit(True).alias("shared")).distinct()
+    return found.join(shared, accounts, "left").select(
+        "invoice_id", "subscription_id", *accounts, "invoice_date", "total_nzd",
+        F.col("shared").isNull().alias("crosses_customers"))

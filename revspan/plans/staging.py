@@ -7,7 +7,7 @@ timestamps and amounts are parsed strictly, so a bad value fails the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revspan.functions import (
@@ -51,7 +51,8 @@ def clean_subscriptions(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_invoices(raw: DataFrame) -> DataFrame:
+def clean_invoices(raw: DataFrame, *more: Column) -> DataFrame:
+    """Staged invoices, with any further columns behind their own."""
     return raw.select(
         strip_spaces("invoice_id").alias("invoice_id"),
         strip_spaces("account_id").alias("account_id"),
@@ -61,6 +62,7 @@ def clean_invoices(raw: DataFrame) -> DataFrame:
         parse_amount("total_nzd").alias("total_nzd"),
         F.col("currency"),
         F.col("status"),
+        *more,
     )
 
 

@@ -30,9 +30,18 @@ RAW_COLUMNS: dict[str, list[str]] = {
 }
 
 
+# Invoices as they are delivered: each with the id and the time of its delivery.
+INVOICE_FEED = "billing_invoice_feed"
+FEED_COLUMNS = ["delivery_id", "arrived_at", *RAW_COLUMNS["billing_invoices"]]
+
+
+def raw_columns(table: str) -> list[str]:
+    return FEED_COLUMNS if table == INVOICE_FEED else RAW_COLUMNS[table]
+
+
 def raw_schema(table: str) -> T.StructType:
     """All-text, all-nullable schema of one raw extract."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]])
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in raw_columns(table)])
 
 
 @dataclass(frozen=True)
@@ -57,7 +66,7 @@ class RawTables:
 
 
 def _as_text(df: DataFrame, table: str) -> DataFrame:
-    return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
+    return df.select(*[F.col(c).cast("string").alias(c) for c in raw_columns(table)])
 
 
 def read_raw_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -75,6 +84,11 @@ def read_raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
     )
 
 
+def read_landed_tables(store) -> RawTables:
+    """The four raw tables as ``land_raw_extracts`` left them in ``store``."""
+    return RawTables(*[store.read(table) for table in RAW_COLUMNS])
+
+
 # CSV options that keep every value exactly as written: no whitespace
 # trimming in either direction, empty field means NULL, header names checked
 # against the expected layout, and a malformed line fails the read.

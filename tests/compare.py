@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ["crm_companies", "billing_accounts", "billing_subscriptions", "billing_invoices"]
+RAW_TABLES = ["crm_companies", "billing_accounts", "billing_subscriptions", "billing_invoices",
+              "billing_invoice_feed"]
 
 
 def duck(tables_dir: str):

@@ -235,3 +235,57 @@ def test_streams_read_tables_of_many_files_and_go_on_after_a_stop(spark, data_ro
     assert len(expected) > 0
     for _ in range(2):  # the second run finds nothing new and returns the same table
         assert_same_rows(getattr(jobs, job)(spark, parts).collect(), expected)
+
+
+def test_month_close_goes_on_after_a_stop(spark):
+    from revspan.sources.raw import INVOICE_FEED
+    from revspan.streaming.month_close import stream_month_close
+
+    # made-up deliveries
+    row = lambda n, arrived, invoice, nzd, status="PAID": (
+        f"d{n}", arrived, invoice, "a", "s", "2024-01-31", "1", nzd, "NZD", status)
+    batches = [
+        [row(1, "2024-02-10 23:59:59", "i1", "5"), row(2, "2024-02-11 00:00:00", "i2", "7"),
+         row(3, "2024-03-01 00:00:00", "i3", "9"), row(4, "2024-02-01 00:00:00", "i4", "100", "VOIDED")],
+        # an earlier delivery of i3 comes to light, and i1 is delivered again
+        [row(5, "2024-02-02 00:00:00", "i3", "9"), row(6, "2024-03-02 00:00:00", "i1", "5")],
+    ]
+    source, store = fresh(spark, "feed"), TableStore(spark, fresh(spark, "close"))
+    seen = []
+    for batch in batches:
+        spark.createDataFrame(batch, raw_schema(INVOICE_FEED)).coalesce(1).write.mode("append").parquet(source)
+        got = stream_month_close(spark, source, store, f"{store.root}/_ck").collect()
+        seen.append([(str(r.month_date), float(r.closed_revenue_nzd), float(r.late_revenue_nzd), r.late_rows) for r in got])
+    assert seen == [[("2024-01-01", 5, 16, 2)], [("2024-01-01", 14, 7, 1)]]
+    assert [r.invoice_id for r in store.read("late_invoices").collect()] == ["i2"]
+
+
+def test_staging_views_see_added_files(spark, data_root):
+    folder = fresh(spark, "views")
+    for table, rows in read_raw_tables(spark, str(data_root / "odd")).by_name().items():
+        rows.write.parquet(f"{folder}/{table}.parquet")
+    jobs.staging_view_publish(spark, folder)
+    m = {"companies": jobs.clean_companies, "accounts": jobs.clean_accounts,
+         "subscriptions": jobs.clean_subscriptions, "invoices": jobs.clean_invoices}
+    for view, staged in m.items():
+        assert spark.table(view).schema == staged(spark, folder).schema
+        assert_same_rows(spark.table(view).collect(), [tuple(r) for r in staged(spark, folder).collect()])
+    before = spark.sql("SELECT count(*) FROM invoices").first()[0]
+    spark.createDataFrame([("i", "a", "s", "2024-01-01", "1", "1", "NZD", "PAID")], raw_schema("billing_invoices")) \
+        .write.mode("append").parquet(f"{folder}/billing_invoices.parquet")
+    assert spark.sql("SELECT count(*) FROM invoices").first()[0] == before + 1
+
+
+def test_a_csv_report_replaces_the_one_before(spark):
+    from tests.golden import golden
+
+    reports = []
+    for edit in (None, lambda t: t["billing_invoices"].pop(4)):
+        folder = fresh(spark, "csv-report")
+        for table, rows in golden(spark, edit).by_name().items():
+            write_raw_csv(rows, f"{folder}/{table}.csv")
+        reports.append(jobs.csv_retention_report(spark, folder).collect())
+    assert jobs.csv_report_store(spark).read("billing_invoices").count() == 10
+    # without its invoice of January 2024, the second company keeps nothing of its 200
+    pct = [{(str(r.reporting_month), r.size_grouped): r.grr_pct for r in rows}[("2024-01-01", "SMB")] for rows in reports]
+    assert pct == pytest.approx([50.0, 100 / 3])
