@@ -157,6 +157,7 @@ def subscription_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     state = SubscriptionState(open_store(spark, "subscription_upsert", tables_dir))
     state.merge(staging.clean_subscriptions(_raw(spark, tables_dir).subscriptions))
+    state.fold()
     return state.read()
 
 
@@ -369,7 +370,9 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def out_of_range_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.out_of_range_values(_checked(spark, tables_dir)[1])
+    m = _marts(spark, tables_dir)
+    grr = retention.grr_by_segment(_recent_detail(m), m.customer_dim)
+    return quality.out_of_range_values(quality.checked_tables(m, grr))
 
 
 def multiple_current_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,7 +441,7 @@ def streaming_subscription_upsert(spark: SparkSession, tables_dir: str) -> DataF
     from revspan.streaming.subscriptions import stream_subscription_upsert
 
     store, ck, source, glob = _stream_store(
-        spark, tables_dir, "streaming_subscription_upsert", "billing_subscriptions")
+        spark, tables_dir, "subscription_stream", "billing_subscriptions")
     return stream_subscription_upsert(spark, source, store, ck, glob)
 
 

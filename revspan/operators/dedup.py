@@ -14,7 +14,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def latest_by_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """For each non-NULL ``key``, the row with the greatest ``version``.
 
-    Runs as one hash aggregation with map-side partial aggregation, so a key
+    Runs as one aggregation with map-side partial aggregation, so a key
     with many versions never needs its rows gathered and sorted in one task.
     Rows tied on ``version`` must be identical; any one of them is kept.
     """
@@ -25,12 +25,3 @@ def latest_by_key(df: DataFrame, key: str, version: str) -> DataFrame:
         .agg(F.max_by(F.struct(*cols), F.col(version)).alias("_latest"))
         .select(*[F.col(f"_latest.{c}").alias(c) for c in cols])
     )
-
-
-def merge_latest(state: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
-    """Upsert ``batch`` into ``state``: for each key the latest version wins.
-
-    The merge is idempotent and order-free, so replaying a batch or applying
-    batches out of order gives the same state.
-    """
-    return latest_by_key(state.unionByName(batch), key, version)

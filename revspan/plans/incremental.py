@@ -41,7 +41,7 @@ class StoredFact:
         sdim = st.write("subscription_dim", b.subscription_dim)
         bounds = st.write("activity_bounds", m.activity_bounds(subs, inv))
         cal = st.write("month_dim", m.month_dim_from_bounds(bounds))
-        billed = m.monthly_billed_revenue(inv.drop("month_date"))
+        billed = m.revenue_by_month(staging.billable_rows(inv.drop("month_date")))
         fact = m.subscription_month_fact(sdim, m.term_month_expansion(sdim, cal), billed)
         return st.write(FACT, fact, partition_by="month_date")
 
@@ -72,7 +72,7 @@ class StoredFact:
         inv = st.read(LANDED).where(in_months).drop("month_date")
         sdim = st.read("subscription_dim")
         terms = m.term_month_expansion(sdim, cal.where(in_months))
-        rows = m.subscription_month_fact(sdim, terms, m.monthly_billed_revenue(inv))
+        rows = m.subscription_month_fact(sdim, terms, m.revenue_by_month(staging.billable_rows(inv)))
         fact = st.replace_partitions(FACT, rows, months)
         # Stored last: until the fact has the new months, a rerun must still see them as gained.
         st.write("month_dim", cal)

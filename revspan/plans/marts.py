@@ -139,13 +139,13 @@ def monthly_billed_revenue(invoices: DataFrame) -> DataFrame:
     out), and partial sums collapse each subscription-month before the second.
     No key, however large its share of invoices, is gathered in one task.
     """
-    st = F.col("status")
-    rows = invoices.where(st.isNotNull() & (st != F.lit("VOIDED")))
-    return (
-        rows.distinct()
-        .groupBy("subscription_id", month_floor("invoice_date").alias("month_date"))
-        .agg(F.sum("total_nzd").cast(REVENUE_TYPE).alias("revenue_nzd"))
-    )
+    return revenue_by_month(staging.billable_invoices(invoices))
+
+
+def revenue_by_month(billable: DataFrame) -> DataFrame:
+    """Revenue per subscription and month of billable rows without copies."""
+    return billable.groupBy("subscription_id", month_floor("invoice_date").alias("month_date")).agg(
+        F.sum("total_nzd").cast(REVENUE_TYPE).alias("revenue_nzd"))
 
 
 def subscription_month_fact(subdim: DataFrame, term_months: DataFrame, billed: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revspan.operators.dedup import latest_by_key, merge_latest
+from revspan.operators.dedup import latest_by_key
 from revspan.plans.staging import clean_subscriptions
 from revspan.streaming.sources import raw_stream, run_to_end
 
@@ -13,34 +15,32 @@ from revspan.streaming.sources import raw_stream, run_to_end
 class SubscriptionState:
     """Stored table with the latest version of each subscription id.
 
-    The table is laid out in ``buckets`` hash buckets of the id. A merge
-    rewrites only the buckets its batch touches, from their stored rows and
-    the batch; latest ``updated_at`` wins, so replaying a batch, or merging
-    batches out of order, leaves the same table.
+    A merge only adds its batch as one more part; reading takes the latest
+    ``updated_at`` over all parts, so replaying a batch, or merging batches
+    out of order, gives the same rows. ``fold`` rewrites the parts as one.
     """
 
-    def __init__(self, store, name: str = "subscription_state", buckets: int = 64):
+    def __init__(self, store, name: str = "subscription_parts"):
         self.store = store
         self.name = name
-        self.buckets = buckets
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.where(F.col("subscription_id").isNotNull()).withColumn(
-            "bucket", F.pmod(F.xxhash64("subscription_id"), F.lit(self.buckets)).cast("string"))
+    def _add(self, versions: DataFrame, drop: list[str] | None = None) -> None:
+        part = uuid.uuid4().hex
+        latest = latest_by_key(versions, "subscription_id", "updated_at").withColumn("part", F.lit(part))
+        self.store.replace_partitions(self.name, latest, [part], partition_by="part", drop=drop)
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        keyed = self._bucketed(batch)
-        if not self.store.exists(self.name):
-            self.store.write(self.name, latest_by_key(keyed, "subscription_id", "updated_at"), partition_by="bucket")
-            return self.read()
-        touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
-        current = self.store.read(self.name).where(F.col("bucket").isin(touched))
-        merged = merge_latest(current, keyed, "subscription_id", "updated_at")
-        self.store.replace_partitions(self.name, merged, touched)
+        self._add(batch)
         return self.read()
 
+    def fold(self) -> None:
+        """Keep only the latest versions, in a single part."""
+        parts = self.store.partition_values(self.name)
+        if len(parts) > 1:
+            self._add(self.store.read(self.name).drop("part"), drop=parts)
+
     def read(self) -> DataFrame:
-        return self.store.read(self.name).drop("bucket")
+        return latest_by_key(self.store.read(self.name).drop("part"), "subscription_id", "updated_at")
 
 
 def stream_subscription_upsert(spark, source_dir: str, store, checkpoint: str, file_glob: str | None = None,
@@ -51,4 +51,5 @@ def stream_subscription_upsert(spark, source_dir: str, store, checkpoint: str, f
                                           max_files_per_trigger))
     run_to_end(rows.writeStream.foreachBatch(lambda df, _id: state.merge(df))
                .option("checkpointLocation", checkpoint))
+    state.fold()
     return state.read()

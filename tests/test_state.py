@@ -48,6 +48,9 @@ def test_upsert_in_batches_any_order(spark, data_root):
     for p in [parts[2], parts[0], parts[1], parts[0]]:       # out of order, one batch replayed
         state.merge(p)
     assert_same_rows(state.read().collect(), [tuple(r) for r in expected])
+    state.fold()
+    assert len(state.store.partition_values(state.name)) == 1
+    assert_same_rows(state.read().collect(), [tuple(r) for r in expected])
 
 
 def test_csv_round_trip_keeps_values_exactly(spark):
