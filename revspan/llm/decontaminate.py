@@ -92,11 +92,16 @@ def _search(items: list[tuple[int, str]], coverage: float, key: str):
                 own = run_hashes(found, size)
                 at = np.flatnonzero(np.arange(len(own)) + size <= starts[row_of[: len(own)] + 1])
                 low, high = np.searchsorted(runs, own[at]), np.searchsorted(runs, own[at], "right")
-                at, low, count = at[high > low], low[high > low], (high - low)[high > low]
+                # A seed that a document repeats is joined once.
+                shared = np.unique(np.stack([row_of[at], low, high - low], 1)[high > low], axis=0)
+                row, low, count = shared.T
                 within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                pairs.append(np.stack([np.repeat(row_of[at], count), owners[np.repeat(low, count) + within]], 1))
+                joined, places = np.unique(np.stack([np.repeat(row, count), owners[np.repeat(low, count) + within]], 1),
+                                           axis=0, return_counts=True)
+                # Tiles consist of seeds, so too few places of an item with a shared seed can't cover enough of it.
+                pairs.append(joined[places * size / np.diff(first)[joined[:, 1]] >= coverage])
             rows, names, shares = [], [], []
-            for row, item in np.unique(np.concatenate(pairs), axis=0):
+            for row, item in np.concatenate(pairs):
                 wanted = words[first[item]: first[item + 1]]
                 text = found[starts[row]: starts[row + 1]]
                 # Words that the item lacks can be in no tile; each stretch of them shrinks to one.

@@ -228,13 +228,13 @@ def test_leaks_are_found_in_any_order_of_passages(spark, odd_documents, no_docum
     item = [f"q{i}" for i in range(40)]
     turned = item[20:] + ["filler"] * 30 + item[:20]
     docs = [(1, " ".join(item).upper()), (2, ", ".join(turned)), (3, " ".join(item[:25])), (4, " ".join(item[::-1])),
-            (5, None), (6, "tiny one")]
+            (5, None), (6, "tiny one"), (9, " ".join(item[:6] * 40))]
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, ""), (10, "Tiny one!")],
                                       "item_id long, text string")
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     found = decontaminate.contaminated(docs, benchmark).collect()
     assert {tuple(r) for r in found} == {(1, 7, 1.0), (2, 7, 1.0), (6, 10, 1.0)}
-    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, 9}
     assert decontaminate.contaminated(docs, benchmark.where("false")).count() == 0
     assert decontaminate.contaminated(no_documents, benchmark).count() == 0
     assert decontaminate.drop_contaminated(odd_documents, benchmark).count() == odd_documents.count()
