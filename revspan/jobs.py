@@ -8,7 +8,10 @@ them under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revspan.operators.dedup import distinct_rows
 from revspan.plans import (
@@ -406,13 +409,19 @@ def retention_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streaming -------------------------------------------------------------------
 # Each job streams one extract of ``tables_dir`` into a lasting store, takes up
 # where its last run stopped, and returns the stored table once everything
-# available is done.
+# available is done. If a file it has read was replaced or removed, it reads the
+# whole extract again into a new store.
 
 def _stream_store(spark: SparkSession, tables_dir: str, name: str, table: str):
-    from revspan.streaming.sources import table_source
+    from revspan.streaming.sources import input_replaced, table_source
 
-    store = open_store(spark, name, tables_dir)
+    first = store = open_store(spark, name, tables_dir)
     source, file_glob = table_source(spark, tables_dir, table)
+    if first.exists("restarts"):
+        store = TableStore(spark, first.read("restarts").first()["root"])
+    if input_replaced(spark, f"{store.root}/_checkpoints", source, file_glob):
+        store = TableStore(spark, f"{first.root}/restarted/{uuid.uuid4().hex}")
+        first.write("restarts", spark.range(1).select(F.lit(store.root).alias("root")))
     return store, f"{store.root}/_checkpoints", source, file_glob
 
 

@@ -22,6 +22,8 @@ def stream_grr_refresh(spark: SparkSession, raw: RawTables, source_dir: str, sto
     anchor, stored and published as the ``grr_by_segment`` view. Covered
     months without billing only add zero revenue, which can neither enter a
     cohort nor change a current amount, so the report equals the batch one.
+    A run that finds no new invoices republishes the report as well, since
+    the other three tables may have changed.
     """
     companies = staging.clean_companies(raw.companies)
     accounts = staging.clean_accounts(raw.accounts)
@@ -30,10 +32,15 @@ def stream_grr_refresh(spark: SparkSession, raw: RawTables, source_dir: str, sto
     sdim = store.write("subscription_dim", subscription_dim(
         subscription_upsert(staging.clean_subscriptions(raw.subscriptions)), owners))
 
+    published = []
+
     def publish(log: MonthlyRevenueLog) -> None:
         cmr = retention.customer_month_revenue_billed(log.billed(), sdim)
         report = retention.grr_by_segment(retention.grr_customer_detail(cmr, log.anchor()), cdim)
-        publish_views(spark, {"grr_by_segment": store.write("grr_by_segment", report)})
+        published.append(store.write("grr_by_segment", report))
+        publish_views(spark, {"grr_by_segment": published[-1]})
 
     stream_monthly_revenue(spark, source_dir, store, checkpoint, file_glob, max_files_per_trigger, on_batch=publish)
-    return store.read("grr_by_segment")
+    if not published:
+        publish(MonthlyRevenueLog(store))
+    return published[-1]

@@ -1,7 +1,10 @@
 """Stored tables, upserts, CSV round trips and streaming restarts."""
 
+import shutil
+import tempfile
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,6 +243,45 @@ def test_streams_read_tables_of_many_files_and_go_on_after_a_stop(spark, data_ro
         assert_same_rows(getattr(jobs, job)(spark, parts).collect(), expected)
 
 
+def one_file_tables(spark, tables_dir):
+    """A new folder with the tables, each a single file that a test can replace."""
+    folder = tempfile.mkdtemp(prefix="tables with space+")
+    for table in RAW_COLUMNS:
+        shutil.copyfile(f"{tables_dir}/{table}.parquet", f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", ["streaming_invoice_landing", "streaming_invoice_dedup", "streaming_monthly_revenue",
+                                 "streaming_subscription_upsert", "streaming_grr_refresh", "streaming_month_close"])
+def test_streams_read_a_replaced_table_again(spark, data_root, job):
+    whole = str(data_root / "sf0.001")
+    table = {"streaming_subscription_upsert": "billing_subscriptions",
+             "streaming_month_close": "billing_invoice_feed"}.get(job, "billing_invoices")
+    folder = one_file_tables(spark, whole)
+    rows = pq.read_table(f"{whole}/{table}.parquet")
+    pq.write_table(rows.slice(0, len(rows) // 2), f"{folder}/{table}.parquet")
+    before = getattr(jobs, job)(spark, folder).collect()
+    shutil.copyfile(f"{whole}/{table}.parquet", f"{folder}/{table}.parquet")
+    expected = [tuple(r) for r in getattr(jobs, job)(spark, whole).collect()]
+    assert sorted(map(str, before)) != sorted(map(str, expected))
+    stores = []
+    for _ in range(2):  # the second run goes on in the store of the first
+        assert_same_rows(getattr(jobs, job)(spark, folder).collect(), expected)
+        name = {"streaming_subscription_upsert": "subscription_stream"}.get(job, job)
+        stores.append(jobs._stream_store(spark, folder, name, table)[0].root)
+    assert stores[0] == stores[1]
+
+
+def test_grr_refresh_sees_changed_companies_without_new_invoices(spark, data_root):
+    folder = one_file_tables(spark, str(data_root / "sf0.001"))
+    before = jobs.streaming_grr_refresh(spark, folder).collect()
+    companies = pq.read_table(f"{folder}/crm_companies.parquet")
+    pq.write_table(companies.slice(0, len(companies) // 2), f"{folder}/crm_companies.parquet")
+    after = jobs.streaming_grr_refresh(spark, folder).collect()
+    assert sorted(map(str, after)) != sorted(map(str, before))
+    assert_same_rows(after, [tuple(r) for r in jobs.grr_by_segment(spark, folder).collect()])
+
+
 def test_month_close_goes_on_after_a_stop(spark):
     from revspan.sources.raw import INVOICE_FEED
     from revspan.streaming.month_close import stream_month_close
