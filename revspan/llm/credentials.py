@@ -34,20 +34,38 @@ class Kind:
     strong: bool = False
 
 
+_KEY = r"AKIA[A-Z0-9]{16,}"
+_LOGIN = r"""(?i:\b(?:user(?:name)?|login|client_id|account)["']?\x20?[:=]\x20?["']?[A-Za-z0-9@._-]++)"""
+_SCHEME = r"\b(?:https?|ftp|sftp|ssh|jdbc|redis|amqp|mongodb|mysql|postgresql)://"
+_ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{1,5})?(?![0-9.])"
+
+# One string is one part of a credential. The search for random tokens therefore passes over access keys,
+# logins and endpoints; these matches have no value. In a URL only what stands before the @ can be a secret.
+_TAKEN = "|".join((
+    _KEY, _LOGIN,
+    _SCHEME + r"""(?![^\s"'<>/?#@]*+@)[^\s"'<>]++""",
+    r"""(?<=@)(?<=://[^\s"'<>/?#@]{0,999}@)[^\s"'<>]++""",
+    _ADDRESS + r"[A-Za-z0-9+/_-]*+",
+))
+# An A within a token, unless an access key begins there.
+_A = r"A(?!KIA[A-Z0-9]{16})"
+_RANDOM = (
+    # A token may follow an access key or login after a separator.
+    r"(?:(?<![A-Za-z0-9+/_-])|\G(?=[+/_-]))(?=[A-Za-z0-9+/_-]{20})"
+    rf"(?=(?:[B-Za-z+/_-]|{_A}){{0,40}}+[0-9])(?=[0-9a-z+/_-]{{0,40}}+(?:[B-Z]|{_A}))"
+    rf"((?:[B-Za-z0-9+/_-]|{_A})++)"
+)
+
 KINDS = (
     Kind("assign", SECRET,
          r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          group=2, least=6, strong=True),
     # A run shorter than the least length can hold no longer match, so these two ask for it at once.
-    Kind("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", strong=True),
+    Kind("access", IDENTIFIER, _KEY, strong=True),
     Kind("hex", SECRET, r"[0-9a-f]{24,}", strong=True),
-    Kind("login", IDENTIFIER,
-         r"""(?i)\b(?:user(?:name)?|login|client_id|account)["']?\x20?[:=]\x20?["']?[A-Za-z0-9@._-]++"""),
-    Kind("random", SECRET,
-         r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9a-z+/_-]{0,40}[A-Z])[A-Za-z0-9+/_-]{20,}+"),
-    Kind("endpoint", ENDPOINT,
-         r"""\b(?:https?|ftp|sftp|ssh|jdbc|redis|amqp|mongodb|mysql|postgresql)://[^\s"'<>]++"""
-         r"""|(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{1,5})?(?![0-9.])"""),
+    Kind("login", IDENTIFIER, _LOGIN),
+    Kind("random", SECRET, f"{_TAKEN}|{_RANDOM}", group=1, least=20),
+    Kind("endpoint", ENDPOINT, rf"""{_SCHEME}[^\s"'<>]++|{_ADDRESS}"""),
 )
 
 

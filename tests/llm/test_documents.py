@@ -222,6 +222,27 @@ def test_credentials(spark, odd_documents):
     assert credentials.find_credentials(odd_documents).count() == odd_documents.count()
 
 
+def test_one_string_is_one_part_of_a_credential(spark):
+    # All keys, passwords and addresses here are made up.
+    access, blob, url = "AKIA" + "B2" * 8, "aB3" * 8, "https://db.example.com/Api/v1/users/list"
+    expected = {
+        f"{access} {url}": [access],
+        f"aws-{access} {url}": [access],
+        f"user=ann {url}": [],
+        "user=ann 10.0.0.1/Api/v1/users/list/all": [],
+        f"user={blob} {url}": [],
+        f"{access} {blob} {url}": [access, blob, url],
+        f"{access}/{blob} {url}": [access, f"/{blob}", url],
+        f"user=ann ftp://ann:{blob}@db.example.com/Api/v1/users/list":
+            ["user=ann", f"ftp://ann:{blob}@db.example.com/Api/v1/users/list", blob],
+        f"ftp://ann:pw@db.example.com/Api/v1/users/list {access}": [access],
+    }
+    rows = spark.createDataFrame([(text,) for text in expected], "doc_id string").selectExpr("doc_id", "doc_id AS text")
+    found = {r.doc_id: [r.doc_id[s.start: s.end] for s in r.spans]
+             for r in credentials.find_credentials(rows).collect()}
+    assert found == expected
+
+
 # Benchmark leaks -------------------------------------------------------------
 
 def test_leaks_are_found_in_any_order_of_passages(spark, odd_documents, no_documents):
