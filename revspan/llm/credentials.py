@@ -52,7 +52,7 @@ _A = r"A(?!KIA[A-Z0-9]{16})"
 _RANDOM = (
     # A token may follow an access key or login after a separator.
     r"(?:(?<![A-Za-z0-9+/_-])|\G(?=[+/_-]))(?=[A-Za-z0-9+/_-]{20})"
-    rf"(?=(?:[B-Za-z+/_-]|{_A}){{0,40}}+[0-9])(?=[0-9a-z+/_-]{{0,40}}+(?:[B-Z]|{_A}))"
+    rf"(?=(?:[B-Za-z+/_-]|{_A})*+[0-9])(?=[0-9a-z+/_-]*+(?:[B-Z]|{_A}))"
     rf"((?:[B-Za-z0-9+/_-]|{_A})++)"
 )
 

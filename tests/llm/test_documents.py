@@ -243,6 +243,15 @@ def test_one_string_is_one_part_of_a_credential(spark):
     assert found == expected
 
 
+def test_a_token_may_have_its_first_digit_and_capital_late(spark):
+    # Made-up tokens; the last two lack a capital and a digit.
+    tokens = ["a" * 60 + "B3", "A" * 60 + "3", "1" * 60 + "B", "z" * 200_000 + "Z9", "z" * 60 + "9", "z" * 60 + "Z"]
+    rows = spark.createDataFrame([(i, f"user=ann {t} ftp://db") for i, t in enumerate(tokens)], "doc_id long, text string")
+    found = {r.doc_id: [s.end - s.start for s in r.spans if s.kind == "random"]
+             for r in credentials.find_credentials(rows, scope=300_000).collect()}
+    assert found == {0: [62], 1: [61], 2: [61], 3: [200_002], 4: [], 5: []}
+
+
 # Benchmark leaks -------------------------------------------------------------
 
 def test_leaks_are_found_in_any_order_of_passages(spark, odd_documents, no_documents):
