@@ -17,8 +17,10 @@ from revspan.sources.tables import storage_root
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without any letter."""
-    labelled = docs.where(~language_id.held_out(F.col("doc_id")))
-    found = language_id.detect(F.col("text"), language_id.train(labelled))
+    model = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
+    if model is None:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.detect(F.col("text"), model)
     return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language_id.UNKNOWN).drop("_found")
 
 

@@ -181,6 +181,16 @@ def test_language(spark, odd_documents, no_documents):
         language_id.detect(F.col("text"), None).alias("f")).collect()} == {"und"}
 
 
+def test_documents_without_labels_stay_if_they_have_letters(spark, odd_documents):
+    import corpus_pipeline
+
+    docs = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(r.text for r in kept.collect()) == Counter(
+        r.text for r in docs.collect() if any(map(str.isalpha, r.text or "")))
+
+
 # Tokens ----------------------------------------------------------------------
 
 def test_tokens_equal_the_reference_library(odd_documents):
