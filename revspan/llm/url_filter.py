@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ RULES = {
     "com/fr/": ALLOW,
     "com/de/": BLOCK,
 }
-# Names of sites that only carry advertising, gambling, adult content or spam.
+# Blocked if no other list is given: sites that only carry advertising, gambling, adult content or spam.
 BLOCKED_NAMES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 BLOCKED_SITES = tuple(f"{name}.example.{end}" for name in BLOCKED_NAMES for end in ("com", "net", "org"))
 
@@ -135,8 +135,19 @@ def judge(url: Column, rules: dict[str, str], sites: Iterable[str], spark: Spark
     return verdicts(url)
 
 
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, and the rule that says so."""
+def read_sites(spark: SparkSession, path: str) -> Iterator[str]:
+    """The hosts in a text file or a folder of them, one a line, in lower case; blank lines don't count."""
+    host = F.lower(F.regexp_replace("value", r"\s", ""))
+    for row in spark.read.text(path).select(host.alias("host")).where("host <> ''").distinct().toLocalIterator():
+        yield row.host
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str, sites: str | None = None) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so.
+
+    ``sites`` is the path of a list of blocked sites for ``read_sites``;
+    without it ``BLOCKED_SITES`` are blocked.
+    """
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
-    judged = judge(F.col("url"), RULES, BLOCKED_SITES, spark)
+    judged = judge(F.col("url"), RULES, read_sites(spark, sites) if sites else BLOCKED_SITES, spark)
     return pages.select("page_id", judged.alias("j")).select("page_id", "j.*")

@@ -21,6 +21,16 @@ def test_url_verdicts(spark):
     assert {r.url: tuple(r.j) for r in found} == cases
 
 
+def test_blocked_sites_come_from_a_list(spark, tmp_path):
+    # Made-up pages and sites.
+    urls = {"http://a.bad.test/x": "block", "http://worse.test/": "block", "http://casino-win.example.com/": "allow"}
+    spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string").write.parquet(
+        f"{tmp_path}/pages.parquet")
+    (tmp_path / "sites.txt").write_text("Bad.test \r\n\nworse.test\n")
+    found = url_filter.page_verdicts(spark, str(tmp_path), f"{tmp_path}/sites.txt").collect()
+    assert {list(urls)[r.page_id]: r.verdict for r in found} == urls
+
+
 def test_equal_digests_are_told_apart_by_their_strings(tmp_path, monkeypatch):
     monkeypatch.setattr(url_filter, "digest", lambda text: 1)
     *names, _ = url_filter.DigestList.write(str(tmp_path), {"a/": "allow", "b/": "block"}, ["c"])
