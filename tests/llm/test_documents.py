@@ -1,12 +1,12 @@
 """Operators on documents against brute force, on small and on awkward rows."""
 
 import hashlib
-import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,7 +193,7 @@ def test_documents_without_labels_stay_if_they_have_letters(spark, odd_documents
 
 # Tokens ----------------------------------------------------------------------
 
-def test_tokens_equal_the_reference_library(odd_documents):
+def test_tokens_equal_the_reference_library(odd_documents, no_documents, monkeypatch):
     import tiktoken
 
     path = byte_bpe.default_rank_file()
@@ -203,15 +203,20 @@ def test_tokens_equal_the_reference_library(odd_documents):
                                 special_tokens={})
     rng = random.Random(2)
     parts = ["a", "the", " ", "  ", "\n", "\x1c", "é", "ß", "'s", "'ll", "123", "½", "Ⅷ", "!", "日本", "😀", "\t",
-             "ing", "tion", "xxxxxxxxx", "<|endoftext|>", "\r\n", "é", "٣"]
-    for _ in range(3000):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
-        ids = codec.encode(text)
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert "".join(codec.decode(ids, portion=2)) == text
-    rows = odd_documents.select("text", byte_bpe.token_ids(F.col("text"), path).alias("ids")).collect()
-    assert all(r.ids == library.encode_ordinary(r.text or "") for r in rows)
-    assert os.path.exists(path)
+             "ing", "tion", "xxxxxxxxx", "<|endoftext|>", "\r\n", "é", "٣", "\u3000", "\xa0", " '", "…"]
+    texts = [None, *("".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3000))]
+    for alone in (256, 5):  # with 5, most pieces take the way meant for very long ones
+        monkeypatch.setattr(byte_bpe, "SIDE_BY_SIDE", alone)
+        for text, ids in zip(texts, codec.encode(pa.array(texts)), strict=True):
+            assert ids.tolist() == library.encode_ordinary(text or "")
+            assert "".join(codec.decode(ids, portion=2)) == (text or "")
+    rows = odd_documents.select("text", byte_bpe.token_ids(F.col("text"), path).alias("ids"),
+                                byte_bpe.round_trip(F.col("text"), path).alias("t")).collect()
+    for r in rows:
+        ids = library.encode_ordinary(r.text or "")
+        assert r.ids == ids
+        assert tuple(r.t) == (len(ids), hashlib.sha256(np.array(ids, "<u4")).hexdigest(), sha(r.text or ""))
+    assert no_documents.select(byte_bpe.round_trip(F.col("text"), path)).count() == 0
 
 
 # Credentials -----------------------------------------------------------------
