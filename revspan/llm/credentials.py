@@ -2,11 +2,13 @@
 
 Assignments to secret names, cloud access keys and long hexadecimal strings
 are reported wherever they stand. Logins, random-looking tokens and endpoints
-say little alone; each is reported only if the two parts that complete it, out
-of identifier, secret and endpoint, lie within the same scope of text.
+say little alone; they are reported only as parts of a whole credential. That is
+an identifier, a secret and an endpoint of which one, whichever it is, has both
+others within its scope of text.
 
 Regular expressions run once over the texts; what they find is stored without
-the texts, and everything after works on those few spans.
+the texts, and everything after works on those few spans. An interval join links
+the parts in pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
-# Parts of one credential lie at most this many characters apart.
+# Linked parts of a credential lie at most this many characters apart.
 SCOPE = 200
 
 
@@ -81,14 +83,50 @@ def _matches(text: Column, kind: Kind) -> Column:
     return F.when(text.rlike(kind.pattern), found)
 
 
+def _pairs(parts: DataFrame, scope: int) -> DataFrame:
+    """Each span with every span of another part in its scope: row, start and rank of both, and the other's part.
+
+    Spans are filed under the stretches of text that they touch, one side widened
+    by the scope; a pair that meets in several stretches counts in the first.
+    Few spans fit into a stretch, so no document makes many pairs for each span.
+    """
+    stretch = lambda place: F.floor(place / scope)
+
+    def filed(name: str, low: Column, high: Column) -> DataFrame:
+        fields = F.struct("start", "end", "rank", "part", low.alias("low")).alias(name)
+        return parts.select("row", fields, F.explode(F.sequence(stretch(low), stretch(high))).alias("stretch"))
+
+    one = filed("a", F.col("start") - scope, F.col("end") + scope)
+    other = filed("b", F.col("start"), F.col("end"))
+    return one.join(other, ["row", "stretch"]).where(
+        (F.col("a.part") != F.col("b.part")) & (F.col("b.start") <= F.col("a.end") + scope)
+        & (F.col("b.end") >= F.col("a.low")) & (F.col("stretch") == stretch(F.greatest("a.low", "b.low"))))
+
+
+def _credentials(parts: DataFrame, scope: int) -> DataFrame:
+    """row, start, rank and credential of each span in a whole credential; credentials count from 1 in each row."""
+    pairs = _pairs(parts, scope).select(
+        "row", F.struct("a.start", "a.rank").alias("span"), F.struct("b.start", "b.rank").alias("other"), "b.part")
+    centres = pairs.groupBy("row", "span").agg(F.count_distinct("part").alias("parts")).where("parts = 2").select(
+        "row", F.col("span").alias("other"))
+    # A span with several centres in reach, itself included, belongs to the first.
+    members = pairs.join(centres, ["row", "other"]).select("row", "span", "other").unionByName(
+        centres.select("row", F.col("other").alias("span"), "other")).groupBy("row", "span").agg(F.min("other").alias("centre"))
+    number = F.dense_rank().over(Window.partitionBy("row").orderBy("centre"))
+    return members.select("row", "span.start", "span.rank", number.alias("credential"))
+
+
 def find_credentials(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:
-    """One row per row of ``docs``: ``key`` and spans, an array of start, rank, end and kind.
+    """One row per row of ``docs``: ``key`` and spans, an array of start, rank, end, kind and credential.
 
     Spans count characters (code points), the end exclusive, and are sorted by
     start and then by the order of ``KINDS``. Matches of one kind never
-    overlap. Documents without a finding, null and empty ones too, have an
-    empty array. Repeated rows are judged each for itself; an empty table
-    gives no rows, and other columns are ignored.
+    overlap. ``credential`` numbers the whole credentials of a row and is null
+    for a strong span that belongs to none. Documents without a finding, null
+    and empty ones too, have an empty array. Repeated rows are judged each for
+    itself; an empty table gives no rows, and other columns are ignored. Of a
+    URL's user name and password, only up to 999 characters are told from its
+    address.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key),
@@ -103,20 +141,12 @@ def find_credentials(docs: DataFrame, key: str = "doc_id", text: str = "text", s
             "row", "start", "end", F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
             F.lit(kind.part).alias("part"), F.lit(kind.strong).alias("strong"))
         parts = own if parts is None else parts.unionByName(own)
+    parts = parts.checkpoint()
 
-    # Of each part, the nearest one before and behind decides whether a span's scope holds any.
-    before = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    behind = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(1, Window.unboundedFollowing)
-    complete = F.lit(True)
-    for part in (IDENTIFIER, SECRET, ENDPOINT):
-        last = F.max(F.when(F.col("part") == part, F.col("end"))).over(before)
-        following = F.min(F.when(F.col("part") == part, F.col("start"))).over(behind)
-        near = F.coalesce(last >= F.col("start") - scope, F.lit(False)) | F.coalesce(
-            following <= F.col("end") + scope, F.lit(False))
-        complete = complete & ((F.col("part") == part) | near)
-    spans = parts.withColumn("complete", complete).where("strong or complete").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("spans"))
-    none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,kind:string>>")
+    linked = parts.join(_credentials(parts, scope), ["row", "start", "rank"], "left")
+    spans = linked.where("strong OR credential IS NOT NULL").groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "credential"))).alias("spans"))
+    none = F.array().cast(spans.schema["spans"].dataType)
     return rows.select("row", key).join(spans, "row", "left").select(key, F.coalesce("spans", none).alias("spans"))
 
 

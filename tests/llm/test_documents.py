@@ -237,6 +237,36 @@ def test_credentials(spark, odd_documents):
     assert credentials.find_credentials(odd_documents).count() == odd_documents.count()
 
 
+@pytest.mark.parametrize("order", ["secret login endpoint", "login secret endpoint", "endpoint login secret"])
+def test_a_credential_is_reported_whole(spark, order):
+    # Made-up parts; only the middle one has both others in its scope.
+    part = {"login": "user=ann", "secret": "aB3" * 8, "endpoint": "https://db.example.com"}
+    texts = [(" " + "z " * 75).join(part[name] for name in order.split()), (" " + "z " * 101).join(part.values()),
+             f"{part['login']} {part['secret']} {part['endpoint']} {'z ' * 150}{part['endpoint']} {part['secret']}x user=bob"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(texts[r.doc_id][s.start: s.end], s.credential) for s in r.spans]
+             for r in credentials.find_credentials(rows).collect()}
+    assert found[0] == [(part[name], 1) for name in order.split()]
+    assert found[1] == []
+    assert [n for _, n in found[2]] == [1, 1, 1, 2, 2, 2]
+
+
+def test_certain_secrets_equal_plain_patterns(spark):
+    # Made-up names and values, in any order and often cut short.
+    rng = random.Random(6)
+    bits = ["password", "Passwd", "API_KEY", "apikey", "token", '"', "'", " ", ":", "=", "abc", "x/9.-=", "AKIA", "B2C3D4E5",
+            "0af3", "deadbeef", "é", "\n", "ſ"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(1, 60))) for _ in range(800)]
+    word = "[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY]"
+    plain = [("assign", rf"""({word})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+             ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in credentials.find_credentials(rows).collect():
+        expected = sorted((m.start(), rank, m.end(), kind) for rank, (kind, pattern, group, least) in enumerate(plain)
+                          for m in re.finditer(pattern, texts[r.doc_id]) if len(m[group]) >= least)
+        assert [tuple(s)[:4] for s in r.spans if s.kind in ("assign", "access", "hex")] == expected
+
+
 def test_one_string_is_one_part_of_a_credential(spark):
     # All keys, passwords and addresses here are made up.
     access, blob, url = "AKIA" + "B2" * 8, "aB3" * 8, "https://db.example.com/Api/v1/users/list"
