@@ -155,13 +155,11 @@ def transitive_account_owners(spark: SparkSession, tables_dir: str) -> DataFrame
 # Marts -----------------------------------------------------------------------
 
 def subscription_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the delivered versions into a stored current-state table."""
+    """Store the latest version of each delivered subscription; a replaced table replaces what was stored."""
     from revspan.streaming.subscriptions import SubscriptionState
 
     state = SubscriptionState(open_store(spark, "subscription_upsert", tables_dir))
-    state.merge(staging.clean_subscriptions(_raw(spark, tables_dir).subscriptions))
-    state.fold()
-    return state.read()
+    return state.restart(staging.clean_subscriptions(_raw(spark, tables_dir).subscriptions))
 
 
 def customer_dim(spark: SparkSession, tables_dir: str) -> DataFrame:

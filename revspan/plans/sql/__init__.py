@@ -10,6 +10,8 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+# These check the published report too, and read it as a table named grr_by_segment.
+READ_REPORT = ("null_required_fields", "out_of_range_values", "quality_report")
 
 
 def available() -> list[str]:

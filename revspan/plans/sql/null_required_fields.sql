@@ -69,11 +69,11 @@ SELECT * FROM (
   UNION ALL
   SELECT 'subscription_month_fact' AS table_name, 'recognised_revenue_nzd' AS column_name, count(*) FILTER (WHERE recognised_revenue_nzd IS NULL) AS null_rows FROM fact
   UNION ALL
-  SELECT 'grr_by_segment' AS table_name, 'reporting_month' AS column_name, count(*) FILTER (WHERE reporting_month IS NULL) AS null_rows FROM grr_segment
+  SELECT 'grr_by_segment' AS table_name, 'reporting_month' AS column_name, count(*) FILTER (WHERE reporting_month IS NULL) AS null_rows FROM grr_by_segment
   UNION ALL
-  SELECT 'grr_by_segment' AS table_name, 'size_grouped' AS column_name, count(*) FILTER (WHERE size_grouped IS NULL) AS null_rows FROM grr_segment
+  SELECT 'grr_by_segment' AS table_name, 'size_grouped' AS column_name, count(*) FILTER (WHERE size_grouped IS NULL) AS null_rows FROM grr_by_segment
   UNION ALL
-  SELECT 'grr_by_segment' AS table_name, 'grr_pct' AS column_name, count(*) FILTER (WHERE grr_pct IS NULL) AS null_rows FROM grr_segment
+  SELECT 'grr_by_segment' AS table_name, 'grr_pct' AS column_name, count(*) FILTER (WHERE grr_pct IS NULL) AS null_rows FROM grr_by_segment
   UNION ALL
-  SELECT 'grr_by_segment' AS table_name, 'cohort_customers' AS column_name, count(*) FILTER (WHERE cohort_customers IS NULL) AS null_rows FROM grr_segment
+  SELECT 'grr_by_segment' AS table_name, 'cohort_customers' AS column_name, count(*) FILTER (WHERE cohort_customers IS NULL) AS null_rows FROM grr_by_segment
 ) WHERE null_rows > 0

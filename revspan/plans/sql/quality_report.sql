@@ -69,13 +69,13 @@ SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures
   UNION ALL
   SELECT 'subscription_month_fact', 'not_null', 'recognised_revenue_nzd', (SELECT count(*) FROM fact WHERE recognised_revenue_nzd IS NULL)
   UNION ALL
-  SELECT 'grr_by_segment', 'not_null', 'reporting_month', (SELECT count(*) FROM grr_segment WHERE reporting_month IS NULL)
+  SELECT 'grr_by_segment', 'not_null', 'reporting_month', (SELECT count(*) FROM grr_by_segment WHERE reporting_month IS NULL)
   UNION ALL
-  SELECT 'grr_by_segment', 'not_null', 'size_grouped', (SELECT count(*) FROM grr_segment WHERE size_grouped IS NULL)
+  SELECT 'grr_by_segment', 'not_null', 'size_grouped', (SELECT count(*) FROM grr_by_segment WHERE size_grouped IS NULL)
   UNION ALL
-  SELECT 'grr_by_segment', 'not_null', 'grr_pct', (SELECT count(*) FROM grr_segment WHERE grr_pct IS NULL)
+  SELECT 'grr_by_segment', 'not_null', 'grr_pct', (SELECT count(*) FROM grr_by_segment WHERE grr_pct IS NULL)
   UNION ALL
-  SELECT 'grr_by_segment', 'not_null', 'cohort_customers', (SELECT count(*) FROM grr_segment WHERE cohort_customers IS NULL)
+  SELECT 'grr_by_segment', 'not_null', 'cohort_customers', (SELECT count(*) FROM grr_by_segment WHERE cohort_customers IS NULL)
   UNION ALL
   SELECT 'clean_companies', 'unique', 'company_id', (SELECT COALESCE(sum(n), 0) FROM (SELECT count(*) AS n FROM companies WHERE company_id IS NOT NULL GROUP BY company_id HAVING count(*) > 1))
   UNION ALL
@@ -147,9 +147,9 @@ SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures
   UNION ALL
   SELECT 'subscription_month_fact', 'range', 'recognised_revenue_nzd', (SELECT count(*) FROM fact WHERE recognised_revenue_nzd IS NOT NULL AND (recognised_revenue_nzd < 0))
   UNION ALL
-  SELECT 'grr_by_segment', 'range', 'grr_pct', (SELECT count(*) FROM grr_segment WHERE grr_pct IS NOT NULL AND (grr_pct < 0 OR grr_pct > 100))
+  SELECT 'grr_by_segment', 'range', 'grr_pct', (SELECT count(*) FROM grr_by_segment WHERE grr_pct IS NOT NULL AND (grr_pct < 0 OR grr_pct > 100))
   UNION ALL
-  SELECT 'grr_by_segment', 'range', 'cohort_customers', (SELECT count(*) FROM grr_segment WHERE cohort_customers IS NOT NULL AND (cohort_customers < 1))
+  SELECT 'grr_by_segment', 'range', 'cohort_customers', (SELECT count(*) FROM grr_by_segment WHERE cohort_customers IS NOT NULL AND (cohort_customers < 1))
   UNION ALL
   SELECT 'subscription_dim', 'current_unique', 'subscription_lineage_id', (SELECT count(*) FROM (SELECT subscription_lineage_id FROM subscription_dim WHERE is_current AND subscription_lineage_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
   UNION ALL

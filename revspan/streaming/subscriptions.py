@@ -33,6 +33,11 @@ class SubscriptionState:
         self._add(batch)
         return self.read()
 
+    def restart(self, versions: DataFrame) -> DataFrame:
+        """Hold the versions of a whole table and nothing of what was there before."""
+        self._add(versions, drop=self.store.partition_values(self.name) if self.store.exists(self.name) else None)
+        return self.read()
+
     def fold(self) -> None:
         """Keep only the latest versions, in a single part."""
         parts = self.store.partition_values(self.name)

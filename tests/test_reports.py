@@ -64,3 +64,24 @@ def test_next_start_splits_a_large_group_consistently(spark):
             nxt = terms[i + 1][0] if i + 1 < len(terms) else None
             expected[(a, s, e, nxt, i + 1 < len(terms))] += 1
     assert got == expected
+
+
+def test_one_account_and_month_is_cut_into_many_pieces(spark):
+    from pyspark.sql import functions as F
+
+    from revspan.operators.ordered import in_pieces, with_next_start
+
+    # made-up terms: all of one account, most of them alike in both dates, many of them copies
+    df = spark.range(40_000).select(
+        F.lit("hot").alias("account"), F.lit("2024-05-05").cast("date").alias("start"),
+        F.when(F.col("id") % 50 == 0, "2025-05-05").otherwise("2025-01-01").cast("date").alias("end"),
+        F.least("id", F.lit(20_000)).alias("term"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in in_pieces(df, "account", ["start", "end"]).groupBy("_piece").count().collect()]
+        found = with_next_start(df, "account", "start", "end").agg(
+            F.count("*"), F.count_if(~F.col("_has_next")), F.count_if(F.col("_next_lo") == F.col("start"))).first()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) >= 6 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert tuple(found) == (40_000, 1, 39_999)

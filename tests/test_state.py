@@ -334,3 +334,17 @@ def test_a_csv_report_replaces_the_one_before(spark):
     # without its invoice of January 2024, the second company keeps nothing of its 200
     pct = [{(str(r.reporting_month), r.size_grouped): r.grr_pct for r in rows}[("2024-01-01", "SMB")] for rows in reports]
     assert pct == pytest.approx([50.0, 100 / 3])
+
+
+def test_upsert_follows_a_replaced_table(spark, data_root, tmp_path):
+    subs = spark.read.parquet(str(data_root / "odd" / "billing_subscriptions.parquet"))
+    other = {"crm_companies", "billing_accounts", "billing_invoices"}
+    for table in other:
+        shutil.copy(data_root / "odd" / f"{table}.parquet", tmp_path / f"{table}.parquet")
+    path = str(tmp_path / "billing_subscriptions.parquet")
+    for rows in (subs, subs.limit(20)):
+        rows.write.mode("overwrite").parquet(path)
+        spark.catalog.refreshByPath(path)
+        got = jobs.subscription_upsert(spark, str(tmp_path)).collect()
+        expected = latest_by_key(staging.clean_subscriptions(spark.read.parquet(path)), "subscription_id", "updated_at")
+        assert_same_rows(got, [tuple(r) for r in expected.collect()])
