@@ -72,7 +72,9 @@ def _summed(vectors: DataFrame, size: int, values, shape: tuple[int, ...]) -> np
                 total += values(block)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "value"])
 
-    cells = vectors.select("packed").mapInArrow(partial, "at long, value double").groupBy("at").agg(
+    # One partial sum for each core, however many partitions there are.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    cells = vectors.select("packed").coalesce(cores).mapInArrow(partial, "at long, value double").groupBy("at").agg(
         F.sum("value").alias("value"))
     out = np.zeros(int(np.prod(shape)))
     for at, value in cells.collect():  # as many rows as the array has entries
