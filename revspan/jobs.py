@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revspan.operators.dedup import distinct_rows
 from revspan.plans import (
-    identity, lineage, marts as mart_plans, profile, quality, quarantine, renewals, reports, retention, staging,
+    identity, invoicing, lineage, marts as mart_plans, profile, quality, quarantine, renewals, reports, retention, staging,
     validation,
 )
 from revspan.plans.marts import Marts, build_marts, store_marts
@@ -278,6 +278,12 @@ def renewal_lineage_grr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return renewals.renewal_lineage_grr(billed, lineage.renewal_chain_lineage(m.latest_subscriptions), anchor)
 
 
+def customer_lifetime_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    revenue = retention.customer_month_revenue_billed(m.billed, m.subscription_dim)
+    return retention.customer_lifetime_by_segment(revenue, retention.reporting_anchor(m.invoices), m.customer_dim)
+
+
 def revenue_cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.revenue_cohort_matrix(retention.customer_month_revenue(_marts(spark, tables_dir).fact))
 
@@ -312,6 +318,20 @@ def cross_account_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cross_account_invoices(m.invoices, m.latest_subscriptions, m.owners)
 
 
+def billed_on_old_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoicing.billed_on_old_terms(clean_invoices(spark, tables_dir), subscription_version_history(spark, tables_dir))
+
+
+def unusual_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoicing.unusual_invoices(clean_invoices(spark, tables_dir))
+
+
+def exchange_rate_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    invoices = clean_invoices(spark, tables_dir)
+    anchor = retention.reporting_anchor(invoices)
+    return invoicing.exchange_rate_effect(retention.reported_invoices(invoices, anchor), anchor)
+
+
 def active_subscriptions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.active_subscriptions_by_month(_marts(spark, tables_dir).fact)
 
@@ -466,6 +486,18 @@ def streaming_month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_month_close(spark, source, store, ck, glob)
 
 
+def late_first_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms that began but weren't billed within 45 days, from streams of both tables."""
+    from revspan.streaming.first_invoice import late_first_invoices, stream_first_invoices
+    from revspan.streaming.subscriptions import stream_subscription_upsert
+
+    store, ck, source, glob = _stream_store(spark, tables_dir, "late_first_invoice_terms", "billing_subscriptions")
+    subscriptions = stream_subscription_upsert(spark, source, store, ck, glob)
+    store, ck, source, glob = _stream_store(spark, tables_dir, "late_first_invoice", "billing_invoices")
+    found = stream_first_invoices(spark, source, store, ck, glob)
+    return late_first_invoices(subscriptions, found.first(), found.latest_day())
+
+
 # Models ----------------------------------------------------------------------
 
 def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:

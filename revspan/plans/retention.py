@@ -187,3 +187,27 @@ def revenue_cohort_matrix(cmr: DataFrame) -> DataFrame:
         months_between_whole("month_date", "cohort_month").alias("months_since"),
         "customers", "paying_customers", "revenue_nzd",
     )
+
+
+def customer_lifetime_by_segment(cmr: DataFrame, anchor: DataFrame, cdim: DataFrame) -> DataFrame:
+    """How long customers of each size segment keep paying (Kaplan-Meier).
+
+    A customer's lifetime runs from its first to its last paying month. It is
+    lost after a year without paying, and otherwise counts as unfinished: at
+    risk up to its lifetime, but not lost.
+    """
+    from pyspark.sql import Window
+
+    lost = F.col("last") <= F.add_months(anchor.select("anchor_month").scalar(), -LAG_MONTHS)
+    lifetimes = cmr.where((F.col("revenue_nzd") > 0) & F.col("canonical_company_id").isNotNull()).groupBy(
+        "canonical_company_id").agg(F.min("month_date").alias("first"), F.max("month_date").alias("last")).select(
+        "canonical_company_id", months_between_whole("last", "first").cast("int").alias("months"), lost.alias("lost"))
+    segments = cdim.select("canonical_company_id", "size_grouped").distinct()
+    counts = lifetimes.join(segments, "canonical_company_id").groupBy("size_grouped", "months").agg(
+        F.count("*").alias("customers"), F.count_if("lost").alias("lost_customers"))
+    # From here on a segment has at most one row per month of history.
+    by_length = Window.partitionBy("size_grouped").orderBy("months")
+    return counts.withColumn(
+        "customers_at_risk", F.sum("customers").over(by_length.rowsBetween(0, Window.unboundedFollowing)),
+    ).withColumn("surviving_share", F.product(1 - F.col("lost_customers") / F.col("customers_at_risk")).over(by_length)).select(
+        "size_grouped", "months", "customers_at_risk", "lost_customers", "surviving_share")

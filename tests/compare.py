@@ -23,6 +23,8 @@ def duck(tables_dir: str):
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
