@@ -150,8 +150,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that give no benchmark item away; rows without a key are judged by their text as well."""
     row = F.xxhash64(key, text)
-    found = contaminated(docs.select(row.alias("_row"), F.col(text).alias("text")), benchmark, key="_row")
-    return docs.join(found.select("_row").distinct(), row == F.col("_row"), "left_anti")
+    found = contaminated(docs.select(row.alias("id"), F.col(text).alias("text")), benchmark, key="id")
+    # As one column, the rows can't clash with the names used here.
+    rows = docs.select(F.struct("*").alias("row"), row.alias("id"))
+    return rows.join(found.select("id").distinct(), "id", "left_anti").select("row.*")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

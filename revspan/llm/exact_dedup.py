@@ -74,12 +74,13 @@ def find_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
 
 def drop_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    digest = "_text_sha256"
     kept = find_copies(docs, index, key, text).where("kept").select(
-        F.col(key).alias("_kept_id"), F.col("text_sha256").alias("_kept_sha256"))
-    rows = docs.withColumn(digest, F.lower(F.hex(text_digest(F.col(text)))))
-    same = F.col(key).cast("long").eqNullSafe(F.col("_kept_id")) & (F.col(digest) == F.col("_kept_sha256"))
-    return rows.join(kept, same, "left_semi").dropDuplicates([key, digest]).drop(digest)
+        F.col(key).alias("kept_id"), F.col("text_sha256").alias("kept_sha256"))
+    # As one column, the rows can't clash with the names used here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("id"),
+                       F.lower(F.hex(text_digest(F.col(text)))).alias("sha256"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha256") == F.col("kept_sha256"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "sha256"]).select("row.*")
 
 
 def new_index(spark: SparkSession) -> DigestIndex:

@@ -158,10 +158,11 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, bits: int = 4, key: str
     Rows without a key stay only if no other row of their component has one.
     """
     row = F.struct(F.isnull(key).alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    found = near_copies(docs.select(row.alias("_row"), F.col(text).alias("text")), shingle, bits, key="_row")
-    kept = found.where("_row = component_id").select(F.col("_row").alias("_kept"))
-    marked = docs.withColumn("_row", row)
-    return marked.join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    found = near_copies(docs.select(row.alias("id"), F.col(text).alias("text")), shingle, bits, key="id")
+    kept = found.where("id = component_id").select(F.col("id").alias("kept"))
+    # As one column, the rows can't clash with the names used here.
+    marked = docs.select(F.struct("*").alias("row"), row.alias("id"))
+    return marked.join(kept, F.col("id") == F.col("kept"), "left_semi").dropDuplicates(["id"]).select("row.*")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
