@@ -21,7 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if model is None:  # no labels to learn from
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.detect(F.col("text"), model)
-    return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language_id.UNKNOWN).drop("_found")
+    return docs.select(F.struct("*").alias("row"), found.alias("found")).where(
+        F.col("found.lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
