@@ -13,9 +13,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,15 @@ SEQUENCE = 2048
 END_ID = 1
 # A group takes about this many tokens.
 GROUP_TOKENS = 4_000_000
-# Distinct words of about this many bytes of text are encoded together; so many are remembered.
-BATCH_BYTES = 16_000_000
-KNOWN_WORDS = 400_000
+# Texts of about this many bytes are worked on at once. Each distinct word is encoded once, so many at a time, and
+# remembered until there are too many.
+BATCH_BYTES = 8_000_000
+BATCH_WORDS = 20_000
+KNOWN_WORDS = 1_000_000
+# Letters, and signs that always begin a word of their own behind a letter. An apostrophe may belong to the letters.
+_LETTER, _SIGN = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
+_SIGN[[*b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~']] = True
 
 
 class Encoder:
@@ -40,7 +48,28 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # The words met so far, their ids in a row, and the places at which those of each word begin and end.
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.places = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among those met so far; new ones are encoded and added."""
+        if len(self.words) > KNOWN_WORDS:
+            self._forget()
+        known = pc.index_in(words, value_set=self.words)
+        missing = known.is_null().to_numpy(zero_copy_only=False)
+        new, sizes, ids = words.filter(pa.array(missing)), [], [self.ids]
+        for some in batched(new.to_pylist(), BATCH_WORDS):
+            found = [own.ids for own in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        numbers = np.where(missing, len(self.words) + np.cumsum(missing) - 1, known.fill_null(0).to_numpy())
+        self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate(ids)
+        self.places = np.append(self.places, self.places[-1] + np.cumsum(sizes, dtype=np.int64))
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the places at which those of each text begin and end."""
@@ -48,23 +77,16 @@ class Encoder:
         data = np.where(data == 10, np.uint8(32), data)
         cut = np.zeros(len(data) + 1, bool)
         cut[:-1] = data == 32
+        cut[1:-1] |= _LETTER[data[:-1]] & _SIGN[data[1:]] | _SIGN[data[:-1]] & _LETTER[data[1:]]
         cut[rows] = True
         cuts = np.flatnonzero(cut)
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [word for word in distinct if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32)
-        own = [self.known[word] for word in distinct]
-        places = np.cumsum([0, *map(len, own)])
-        codes = words.indices.to_numpy()
-        counts = np.diff(places)[codes]
+        codes = self._numbers(words.dictionary)[words.indices.to_numpy()]
+        starts = self.places[codes]
+        counts = self.places[codes + 1] - starts
         ends = np.append(0, np.cumsum(counts))
-        ids = np.concatenate([np.empty(0, np.uint32), *own])
-        return (ids[np.repeat(places[codes] - ends[:-1], counts) + np.arange(ends[-1])],
+        return (self.ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])],
                 ends[np.searchsorted(cuts, rows)])
 
 
