@@ -5,6 +5,9 @@ against it: the longest common passage is marked in both texts, then the next
 longest that overlaps nothing marked, found by Karp-Rabin hashing, until no
 common run of five words is left. A document is contaminated if the tiles
 cover at least 80 % of the item's words, in whatever order they stand.
+
+Both sides' runs of five words are joined as tables, and only pairs that share
+enough of them are tiled.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspan.llm.arrow_text import byte_view, run_hashes, slices, span_hashes, word_bounds
+from revspan.sources.tables import storage_root
 
 SEED = 5
 COVERAGE = 0.8
-# Benchmark text sent to the workers at once; a larger benchmark is searched in blocks of this size.
-BLOCK_CHARS = 4_000_000
+# Size of the filter that spares most documents the join; a benchmark too large for it only sends more seeds there.
+FILTER_BITS = 1 << 26
 
 
 def normalised_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,67 +71,77 @@ def tiled_words(item: np.ndarray, text: np.ndarray, shortest: int = SEED) -> int
     return int((~free_item).sum())
 
 
-def _search(items: list[tuple[int, str]], coverage: float, key: str):
-    """Batches of documents to rows of document, item and covered share."""
-    ids = [item for item, _ in items]
-    texts = pa.array([text for _, text in items], pa.string())
+def _runs(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of ``size`` words that lies within one text, and the row of that text."""
+    runs = run_hashes(words, size).view(np.int64)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(runs)]
+    inside = np.arange(len(runs)) + size <= first[row + 1]
+    return runs[inside], row[inside]
+
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, first = normalised_words(texts)
-        item_of = np.repeat(np.arange(len(ids)), np.diff(first))
-        # Items shorter than a seed are sought as a whole.
-        sizes = np.minimum(SEED, np.diff(first))
-        seeds = []
+def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each place of an item at which a seed begins; an item shorter than a seed is its own seed."""
+    for batch in (s for b in batches for s in slices(b)):
+        words, first = normalised_words(batch.column("text"))
+        n_words = np.diff(first)
+        sizes = np.minimum(SEED, n_words)
         for size in np.unique(sizes[sizes > 0]):
-            runs = run_hashes(words, int(size))
-            start = np.arange(len(runs))
-            inside = (sizes[item_of[: len(runs)]] == size) & (start + size <= first[item_of[: len(runs)] + 1])
-            order = np.argsort(runs[inside], kind="stable")
-            seeds.append((int(size), runs[inside][order], item_of[: len(runs)][inside][order]))
+            seeds, row = _runs(words, first, int(size))
+            seeds, row = seeds[sizes[row] == size], row[sizes[row] == size]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("item").take(pa.array(row)), pa.array(seeds), pa.array(sizes[row], pa.int64()),
+                 pa.array(n_words[row], pa.int64())], ["item", "seed", "size", "n_words"])
+
+
+def _seed_filter(seeds: DataFrame) -> np.ndarray:
+    """A bit for each remainder of a seed by ``FILTER_BITS``, set if some seed has it."""
+    word = F.shiftright(F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1)), 6)
+    bit = F.expr("shiftleft(1L, int(seed & 63))")
+    found = seeds.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def _screen(sizes: list[int], bits: np.ndarray):
+    """Documents that may share a seed with the benchmark, each with those seeds."""
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
-            found, starts = normalised_words(batch.column("text"))
-            row_of = np.repeat(np.arange(len(batch)), np.diff(starts))
+            words, first = normalised_words(batch.column("text"))
             pairs = [np.empty((0, 2), np.int64)]
-            for size, runs, owners in seeds:
-                own = run_hashes(found, size)
-                at = np.flatnonzero(np.arange(len(own)) + size <= starts[row_of[: len(own)] + 1])
-                low, high = np.searchsorted(runs, own[at]), np.searchsorted(runs, own[at], "right")
-                # A seed that a document repeats is joined once.
-                shared = np.unique(np.stack([row_of[at], low, high - low], 1)[high > low], axis=0)
-                row, low, count = shared.T
-                within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                joined, places = np.unique(np.stack([np.repeat(row, count), owners[np.repeat(low, count) + within]], 1),
-                                           axis=0, return_counts=True)
-                # Tiles consist of seeds, so too few places of an item with a shared seed can't cover enough of it.
-                pairs.append(joined[places * size / np.diff(first)[joined[:, 1]] >= coverage])
-            rows, names, shares = [], [], []
-            for row, item in np.concatenate(pairs):
-                wanted = words[first[item]: first[item + 1]]
-                text = found[starts[row]: starts[row + 1]]
+            for size in sizes:
+                seeds, row = _runs(words, first, size)
+                place = seeds & (FILTER_BITS - 1)
+                known = (bits[place >> 6] >> (place & 63)) & 1 == 1
+                pairs.append(np.stack([row[known], seeds[known]], 1))
+            row, seeds = np.unique(np.concatenate(pairs), axis=0).T
+            rows, starts = np.unique(row, return_index=True)
+            found = batch.take(pa.array(rows))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(row)), pa.int32()), pa.array(seeds))
+            yield pa.RecordBatch.from_arrays([found.column("id"), found.column("text"), lists], ["id", "text", "seeds"])
+
+    return screen
+
+
+def _tile(coverage: float):
+    """Pairs of a document and an item to those whose tiles cover enough of the item."""
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b)):
+            texts, starts = normalised_words(batch.column("text"))
+            items, first = normalised_words(batch.column("item_text"))
+            shares = np.zeros(len(batch))
+            for i in range(len(batch)):
+                text, wanted = texts[starts[i]: starts[i + 1]], items[first[i]: first[i + 1]]
                 # Words that the item lacks can be in no tile; each stretch of them shrinks to one.
                 known = np.isin(text, wanted)
                 text = text[known | np.append(True, known[:-1])]
-                share = tiled_words(wanted, text, min(SEED, len(wanted))) / len(wanted)
-                if share >= coverage:
-                    rows.append(row), names.append(ids[item]), shares.append(share)
+                shares[i] = tiled_words(wanted, text, min(SEED, len(wanted))) / len(wanted)
+            enough = pa.array(np.flatnonzero(shares >= coverage))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key).take(pa.array(rows, pa.int64())), pa.array(names, pa.int64()),
-                 pa.array(shares, pa.float64())], [key, "item_id", "coverage"])
-
-    return search
+                [batch.column("id").take(enough), batch.column("item_id").take(enough), pa.array(shares).take(enough)],
+                ["id", "item_id", "coverage"])
 
-
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark in blocks of bounded size."""
-    block, size = [], 0
-    for row in benchmark.select(F.col(item).cast("long"), text).where(F.col(text).isNotNull()).toLocalIterator():
-        block.append((row[0], row[1]))
-        size += len(row[1])
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+    return tile
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, key: str = "doc_id",
@@ -137,19 +151,33 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     Case and punctuation don't count. Items of fewer than five words must
     occur as a whole; null texts and texts without words match nothing. If
     either table is empty there are no rows. Repeated rows are reported each.
+    Of equally long common passages the one with the smallest hash is marked first.
     """
+    storage_root(docs.sparkSession)
+    items = benchmark.where(F.col(item_text).isNotNull()).select(
+        F.monotonically_increasing_id().alias("item"), F.col(item).cast("long").alias("item_id"),
+        F.col(item_text).alias("text")).checkpoint()
+    seeds = items.select("item", "text").mapInArrow(
+        _item_seeds, "item long, seed long, size long, n_words long",
+    ).groupBy("item", "seed", "size", "n_words").agg(F.count("*").alias("places")).checkpoint()
+    sizes = [row.size_ for row in seeds.select(F.col("size").alias("size_")).distinct().collect()]
+
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, item_id long, coverage double"
-    rows = docs.select(F.col(key), F.col(text).alias("text"))
-    out = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(benchmark, item, item_text):
-        out = out.unionByName(rows.mapInArrow(_search(block, coverage, key), schema))
-    return out
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    found = rows.mapInArrow(_screen(sizes, _seed_filter(seeds)), f"id {kind}, text string, seeds array<long>")
+    found = found.withColumn("doc", F.monotonically_increasing_id()).checkpoint()
+    # Tiles consist of seeds, so too few places of an item with a shared seed can't cover enough of it.
+    pairs = found.select("doc", F.explode("seeds").alias("seed")).join(seeds, "seed").groupBy("doc", "item").agg(
+        F.sum(F.col("places") * F.col("size")).alias("within"), F.first("n_words").alias("n_words"),
+    ).where(F.col("within") / F.col("n_words") >= coverage).select("doc", "item")
+    texts = pairs.join(found.select("doc", "id", "text"), "doc").join(
+        items.withColumnRenamed("text", "item_text"), "item").select("id", "text", "item_id", "item_text")
+    return texts.mapInArrow(_tile(coverage), f"id {kind}, item_id long, coverage double").withColumnRenamed("id", key)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that give no benchmark item away; rows without a key are judged by their text as well."""
-    row = F.xxhash64(key, text)
+    row = F.md5(F.concat_ws("\n", F.col(key).cast("string"), F.col(text)).cast("binary"))
     found = contaminated(docs.select(row.alias("id"), F.col(text).alias("text")), benchmark, key="id")
     # As one column, the rows can't clash with the names used here.
     rows = docs.select(F.struct("*").alias("row"), row.alias("id"))

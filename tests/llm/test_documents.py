@@ -313,3 +313,37 @@ def test_leaks_are_found_in_any_order_of_passages(spark, odd_documents, no_docum
     assert decontaminate.contaminated(docs, benchmark.where("false")).count() == 0
     assert decontaminate.contaminated(no_documents, benchmark).count() == 0
     assert decontaminate.drop_contaminated(odd_documents, benchmark).count() == odd_documents.count()
+
+
+def plain_tiling(item, text):
+    """Words of ``item`` covered when the longest common unmarked run is marked again and again."""
+    item, text, covered = list(item), list(text), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] is not None:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < 5:
+            return covered
+        item[i: i + n] = text[j: j + n] = [None] * n
+        covered += n
+
+
+def test_leaks_match_a_plain_tiling(spark):
+    # Items share passages with each other; documents hold passages of several items in any order.
+    rng = random.Random(5)
+    passages = [[f"w{p}x{i}" for i in range(rng.randint(3, 12))] for p in range(12)]
+    items = {i: [w for p in rng.sample(passages, 4) for w in p] for i in range(15)}
+    docs = {d: [w for p in rng.sample(passages, rng.randint(1, 10)) for w in p + ["and"] * rng.randint(0, 1)]
+            for d in range(40)}
+    shares = {(d, i): plain_tiling(item, doc) / len(item) for d, doc in docs.items() for i, item in items.items()}
+    found = decontaminate.contaminated(
+        spark.createDataFrame([(d, " ".join(w)) for d, w in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")).collect()
+    expected = {pair: share for pair, share in shares.items() if share >= 0.8}
+    assert len(expected) > 20 and len(found) == len(expected)
+    assert {(r.doc_id, r.item_id): r.coverage for r in found} == pytest.approx(expected)
