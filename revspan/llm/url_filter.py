@@ -5,17 +5,21 @@ path each. Their 64-bit xxhash digests are stored in a sorted array next to
 the strings themselves. Every worker maps the two files into memory, looks up
 all hosts and path starts that could match a URL by one vectorised binary
 search, and compares the stored string, so a digest collision never decides.
+Spark sorts the list; the driver writes it to the files in pieces.
 """
 
 from __future__ import annotations
 
+import atexit
 import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,47 +34,58 @@ RULES = {
     "com/fr/": ALLOW,
     "com/de/": BLOCK,
 }
-# Blocked if no other list is given: sites that only carry advertising, gambling, adult content or spam.
-BLOCKED_NAMES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-BLOCKED_SITES = tuple(f"{name}.example.{end}" for name in BLOCKED_NAMES for end in ("com", "net", "org"))
-
-_ENTRY = np.dtype([("digest", "<u8"), ("start", "<i8"), ("length", "<i4"), ("kind", "u1")])
+# Spark's seed for xxhash64, whose digests are signed.
+SEED = 42
+_ENTRY = np.dtype([("digest", "<i8"), ("start", "<i8"), ("length", "<i4"), ("kind", "u1")])
 _KINDS = [("rule", ALLOW), ("rule", BLOCK), ("site", BLOCK)]
 
 
 def digest(text: str) -> int:
-    return xxhash.xxh64_intdigest(text)
+    value = xxhash.xxh64_intdigest(text, seed=SEED)
+    return value - (value >> 63 << 64)
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of digest, text and kind to the bytes of their entries and strings; starts count within the batch."""
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary())
+        entries = np.empty(len(batch), _ENTRY)
+        entries["digest"], entries["kind"] = batch.column("digest").to_numpy(), batch.column("kind").to_numpy()
+        entries["length"] = pc.binary_length(texts).to_numpy()
+        entries["start"] = np.cumsum(entries["length"]) - entries["length"]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([entries.tobytes()]), pa.array([b"".join(texts.to_pylist())])], ["entries", "strings"])
 
 
 class DigestList:
-    """The sorted digests, their strings and the lengths of path that occur, mapped from files."""
+    """The sorted digests and their strings, mapped from files."""
 
     def __init__(self, entries: str, strings: str):
-        self.entries = np.memmap(entries, _ENTRY, "r")
+        # A file that is mapped can't be empty, so both begin with a filler.
+        self.entries = np.memmap(entries, _ENTRY, "r")[1:]
         self.strings = np.memmap(strings, np.uint8, "r")
 
     @staticmethod
-    def write(folder: str, rules: dict[str, str], sites: Iterable[str]) -> tuple[str, str, list[int]]:
-        """Write both files; returns their names and the path lengths to look up."""
-        listed = [(site, 2) for site in sites] + [(rule, _KINDS.index(("rule", v))) for rule, v in rules.items()]
-        name = uuid.uuid4().hex
-        entries, start, lengths = np.empty(len(listed), _ENTRY), 0, set()
-        with open(os.path.join(folder, f"{name}.strings"), "wb") as strings:
-            strings.write(b"\n")  # a file that is mapped can't be empty
-            for i, (text, kind) in enumerate(listed):
-                data = text.encode()
-                entries[i] = digest(text), start + 1, len(data), kind
-                start += strings.write(data)
-                lengths.add(len(text) - text.index("/") if "/" in text else 0)
-        np.sort(entries, order="digest").tofile(os.path.join(folder, f"{name}.digests"))
-        return f"{name}.digests", f"{name}.strings", sorted(lengths)
+    def write(folder: str, packed: Iterable[tuple[bytes, bytes]]) -> tuple[str, str]:
+        """Write packed entries and strings, in order of digest, to two files; returns their names."""
+        name, start = uuid.uuid4().hex, 1
+        names = f"{name}.digests", f"{name}.strings"
+        with open(os.path.join(folder, names[0]), "wb") as digests, open(os.path.join(folder, names[1]), "wb") as strings:
+            digests.write(np.zeros(1, _ENTRY).tobytes())
+            strings.write(b"\n")
+            for own, text in packed:
+                entries = np.frombuffer(own, _ENTRY).copy()
+                entries["start"] += start
+                digests.write(entries.tobytes())
+                start += strings.write(text)
+        return names
 
     def find(self, candidates: list[str]) -> np.ndarray:
         """The kind of each candidate, or -1 if it isn't listed."""
         out = np.full(len(candidates), -1)
         if not len(candidates) or not len(self.entries):
             return out
-        wanted = np.fromiter(map(digest, candidates), np.uint64, len(candidates))
+        wanted = np.fromiter(map(digest, candidates), np.int64, len(candidates))
         known = self.entries["digest"]
         at = np.searchsorted(known, wanted)
         for i in np.flatnonzero(known[np.minimum(at, len(known) - 1)] == wanted):
@@ -103,18 +118,34 @@ def _candidates(host: str, path: str, lengths: list[int]) -> list[str]:
     return [h + p for h in hosts for p in starts]
 
 
-def judge(url: Column, rules: dict[str, str], sites: Iterable[str], spark: SparkSession) -> Column:
+def _digest_files(rules: dict[str, str], sites: DataFrame | None, spark: SparkSession) -> tuple[str, str]:
+    """Names of the two files of the list, which Spark copies to every executor."""
+    listed = spark.createDataFrame([(rule, _KINDS.index(("rule", v))) for rule, v in rules.items()], "text string, kind int")
+    if sites is not None:
+        host = F.col(sites.columns[0])
+        listed = listed.union(sites.where(host.isNotNull()).select(host, F.lit(_KINDS.index(("site", BLOCK)))).distinct())
+    packed = listed.select(F.xxhash64("text").alias("digest"), "text", "kind").orderBy("digest").mapInArrow(
+        pack, "entries binary, strings binary")
+    folder = tempfile.mkdtemp(prefix="digests-")
+    # The driver serves the files to executors for as long as it runs.
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    names = DigestList.write(folder, packed.toLocalIterator())
+    for name in names:
+        spark.sparkContext.addFile(os.path.join(folder, name))
+    return names
+
+
+def judge(url: Column, rules: dict[str, str], sites: DataFrame | None, spark: SparkSession) -> Column:
     """A struct of host, path, rule and verdict for every URL.
 
-    The longest rule that fits decides; without one, listed sites and their
-    subdomains are blocked and all others allowed. Null URLs and those without
-    ``://`` have an empty host and path and are allowed.
+    The longest rule that fits decides; without one, the hosts in the first
+    column of ``sites`` and their subdomains are blocked and all others
+    allowed. Null URLs and those without ``://`` have an empty host and path
+    and are allowed. Repeated URLs are judged alike, an empty table gives no
+    rows, and null or repeated sites don't count.
     """
-    folder = tempfile.mkdtemp(prefix="digests-")
-    entries, strings, lengths = DigestList.write(folder, rules, sites)
-    for name in (entries, strings):
-        # Spark copies both to every executor.
-        spark.sparkContext.addFile(os.path.join(folder, name))
+    entries, strings = _digest_files(rules, sites, spark)
+    lengths = sorted({0} | {len(rule) - rule.index("/") for rule in rules if "/" in rule})
 
     @F.arrow_udf("host string, path string, rule string, verdict string")
     def verdicts(urls: pa.Array) -> pa.Array:
@@ -135,19 +166,13 @@ def judge(url: Column, rules: dict[str, str], sites: Iterable[str], spark: Spark
     return verdicts(url)
 
 
-def read_sites(spark: SparkSession, path: str) -> Iterator[str]:
+def read_sites(spark: SparkSession, path: str) -> DataFrame:
     """The hosts in a text file or a folder of them, one a line, in lower case; blank lines don't count."""
     host = F.lower(F.regexp_replace("value", r"\s", ""))
-    for row in spark.read.text(path).select(host.alias("host")).where("host <> ''").distinct().toLocalIterator():
-        yield row.host
+    return spark.read.text(path).select(host.alias("host")).where("host <> ''")
 
 
-def page_verdicts(spark: SparkSession, tables_dir: str, sites: str | None = None) -> DataFrame:
-    """Whether each page's URL is allowed, and the rule that says so.
-
-    ``sites`` is the path of a list of blocked sites for ``read_sites``;
-    without it ``BLOCKED_SITES`` are blocked.
-    """
+def page_verdicts(spark: SparkSession, tables_dir: str, sites: DataFrame | None = None) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so; ``sites`` are blocked where no rule fits."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
-    judged = judge(F.col("url"), RULES, read_sites(spark, sites) if sites else BLOCKED_SITES, spark)
-    return pages.select("page_id", judged.alias("j")).select("page_id", "j.*")
+    return pages.select("page_id", judge(F.col("url"), RULES, sites, spark).alias("j")).select("page_id", "j.*")

@@ -1,5 +1,6 @@
 """URL rules and chat formatting on small made-up rows."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from revspan.llm import chat, url_filter
@@ -17,7 +18,8 @@ def test_url_verdicts(spark):
         "no address": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(u,) for u in cases], "url string")
-    found = pages.select("url", url_filter.judge(F.col("url"), rules, ["bad.net"], spark).alias("j")).collect()
+    sites = spark.createDataFrame([("bad.net",), ("bad.net",), (None,)], "site string")
+    found = pages.select("url", url_filter.judge(F.col("url"), rules, sites, spark).alias("j")).collect()
     assert {r.url: tuple(r.j) for r in found} == cases
 
 
@@ -27,13 +29,23 @@ def test_blocked_sites_come_from_a_list(spark, tmp_path):
     spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string").write.parquet(
         f"{tmp_path}/pages.parquet")
     (tmp_path / "sites.txt").write_text("Bad.test \r\n\nworse.test\n")
-    found = url_filter.page_verdicts(spark, str(tmp_path), f"{tmp_path}/sites.txt").collect()
+    found = url_filter.page_verdicts(spark, str(tmp_path), url_filter.read_sites(spark, f"{tmp_path}/sites.txt")).collect()
     assert {list(urls)[r.page_id]: r.verdict for r in found} == urls
 
 
+def test_a_million_blocked_sites(spark):
+    # Made-up sites; every third page lies on a subdomain of one.
+    sites = spark.range(1_000_000).selectExpr("concat('s', id * 3, '.test') AS site")
+    pages = spark.range(0, 3_000_000, 1001).selectExpr("id", "concat('http://www.s', id, '.test/') AS url")
+    judged = pages.select("id", url_filter.judge(F.col("url"), {}, sites, spark).alias("j"))
+    assert judged.where("(j.verdict = 'block') <> (id % 3 = 0)").count() == 0 and judged.where("id % 3 = 0").count() > 900
+
+
 def test_equal_digests_are_told_apart_by_their_strings(tmp_path, monkeypatch):
     monkeypatch.setattr(url_filter, "digest", lambda text: 1)
-    *names, _ = url_filter.DigestList.write(str(tmp_path), {"a/": "allow", "b/": "block"}, ["c"])
+    rows = pa.RecordBatch.from_pydict({"digest": [1, 1, 1], "text": ["a/", "b/", "c"], "kind": [0, 1, 2]})
+    packed = [tuple(b.column(i)[0].as_py() for i in range(2)) for b in url_filter.pack([rows])]
+    names = url_filter.DigestList.write(str(tmp_path), packed)
     listed = url_filter.DigestList(*(str(tmp_path / n) for n in names))
     assert listed.find(["a/", "b/", "c", "d"]).tolist() == [0, 1, 2, -1]
 
