@@ -3,7 +3,8 @@
 The index is a Parquet table of text digests, bucketed and sorted by digest.
 A new batch is reduced to one row per digest, the digests already known are
 removed by a sort-merge anti-join, and the rest is appended, so each batch
-costs work in proportion to itself plus one ordered pass over the index.
+costs work in proportion to itself plus one pass over the index, which isn't
+shuffled.
 """
 
 from __future__ import annotations
@@ -74,13 +75,14 @@ def find_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
 
 def drop_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    kept = find_copies(docs, index, key, text).where("kept").select(
-        F.col(key).alias("kept_id"), F.col("text_sha256").alias("kept_sha256"))
+    def mark(sha256: Column) -> Column:
+        return F.concat_ws(":", F.col(key).cast("long"), sha256).alias("mark")
+
+    kept = find_copies(docs, index, key, text).where("kept").select(mark(F.col("text_sha256")))
     # As one column, the rows can't clash with the names used here.
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("id"),
-                       F.lower(F.hex(text_digest(F.col(text)))).alias("sha256"))
-    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha256") == F.col("kept_sha256"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "sha256"]).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), mark(F.lower(F.hex(text_digest(F.col(text))))))
+    # Both steps need the rows by the same single key, so the texts are shuffled once.
+    return rows.join(kept, "mark", "left_semi").dropDuplicates(["mark"]).select("row.*")
 
 
 def new_index(spark: SparkSession) -> DigestIndex:
