@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from revspan.operators.dedup import distinct_rows
 from revspan.plans import (
-    identity, invoicing, lineage, marts as mart_plans, profile, quality, quarantine, renewals, reports, retention, staging,
-    validation,
+    identity, invoicing, lineage, marts as mart_plans, name_matches, profile, quality, quarantine, renewals, reports,
+    retention, staging, validation,
 )
 from revspan.plans.marts import Marts, build_marts, store_marts
 from revspan.sources import raw as raw_io
@@ -139,6 +139,12 @@ def unresolved_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.unresolved_accounts(m.owners, m.accounts)
 
 
+def unresolved_account_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    unresolved = identity.unresolved_accounts(m.owners, m.accounts)
+    return name_matches.unresolved_account_matches(unresolved, m.companies, m.owners)
+
+
 def alias_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.alias_conflicts(_marts(spark, tables_dir).aliases)
 
@@ -326,6 +332,11 @@ def unusual_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoicing.unusual_invoices(clean_invoices(spark, tables_dir))
 
 
+def deferred_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _marts(spark, tables_dir)
+    return invoicing.deferred_revenue_by_month(m.invoices, m.latest_subscriptions)
+
+
 def exchange_rate_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     invoices = clean_invoices(spark, tables_dir)
     anchor = retention.reporting_anchor(invoices)
