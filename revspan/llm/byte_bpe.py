@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from revspan.llm.arrow_text import byte_view, slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The states met so far are dropped beyond this count, and found anew.
-STATES = 400_000
+# The states met so far are dropped beyond this count, and found anew, which bounds the memory of each process.
+STATES = 250_000
 # Texts are encoded together up to this many bytes; pieces of more bytes than SIDE_BY_SIDE go on their own.
 BATCH_BYTES = 4_000_000
 SIDE_BY_SIDE = 256
@@ -69,13 +69,13 @@ class Transducer:
                 node = self.child.setdefault(node << 8 | byte, len(self.child) + 1)
             self.ends[node] = rank
             self.length[rank] = len(token)
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
         self._reset()
 
     def _reset(self) -> None:
-        # A state is a set of open paths: tree node and last whole token.
-        self.paths: list[tuple] = [((0, -1),)]
+        # A state is a set of open paths: tree node and, in the lowest bits, one more than the last whole token.
+        self.paths: list[tuple[int, ...]] = [(0,)]
         self.number = {self.paths[0]: 0}
         self.steps: dict[int, int] = {}
         self.fits.clear()
@@ -105,7 +105,7 @@ class Transducer:
         Ranks only grow while merging, so the parts beside the border are
         known at any rank; the two stay apart if no pair of them merges first.
         """
-        known = self.fits.get((a, b))
+        known = self.fits.get(a << TOKEN_BITS | b)
         if known is not None:
             return known
         left, right = self._edge(a, -1), self._edge(b, 0)
@@ -124,21 +124,21 @@ class Transducer:
                 i += 1
             else:
                 j += 1
-        self.fits[a, b] = known
+        self.fits[a << TOKEN_BITS | b] = known
         return known
 
     def _next(self, key: int) -> int:
         """Follow every open path, and find the token with which the encoding of all bytes so far ends."""
         paths, whole = [], -1
-        for node, last in self.paths[key >> 8]:
-            node = self.child.get(node << 8 | key & 255)
+        for path in self.paths[key >> 8]:
+            node, last = self.child.get(path >> TOKEN_BITS << 8 | key & 255), (path & (1 << TOKEN_BITS) - 1) - 1
             if node is None:
                 continue
-            paths.append((node, last))
+            paths.append(node << TOKEN_BITS | last + 1)
             token = self.ends.get(node)
             if token is not None and (last < 0 or self._neighbours(last, token)):
                 whole = token
-        found = (*paths, (0, whole))
+        found = (*paths, whole + 1)
         state = self.number.setdefault(found, len(self.paths))
         if state == len(self.paths):
             self.paths.append(found)
