@@ -5,6 +5,8 @@ import re
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from revspan.plans import invoicing, name_matches
 
 INVOICE = "invoice_id string, subscription_id string, invoice_date date, total_nzd decimal(10,2), status string"
@@ -83,3 +85,27 @@ def test_name_matches_equal_a_comparison_of_all_pairs(spark):
 def letter_sum(text):
     """A number that stays the same between runs."""
     return sum(text.encode())
+
+
+def test_names_of_any_length_match_as_in_a_comparison_of_all_pairs(spark):
+    # made-up names of 1 to 100 letters, each with some that differ from it by a few letters
+    rng = random.Random(5)
+    names = set("ab")
+    for length in [2, 3, 5, 12, 25, 27, 30, 38, 39, 40, 41, 45, 60, 100]:
+        name = "".join(rng.choices("abcdefghij", k=length))
+        names |= {name, name[: length * 3 // 4], name[: length - 1], name[1:] + "k", name + "kl"}
+    rows = spark.createDataFrame([(f" {name} ",) for name in sorted(names)], "name string")
+    got = [(r.name.strip(), r.other.strip()) for r in name_matches.similar_names(rows, rows).collect()]
+    expected = {(a, b) for a in names for b in names if 10 * len(parts(a) & parts(b)) >= 7 * len(parts(a) | parts(b))}
+    assert set(got) == expected and len(got) == len(expected) > len(names)
+
+
+def test_names_are_joined_by_two_sequences_in_common(spark):
+    # made-up names that share their beginning or their end, and little else
+    names = [" aqz bcdefghi ", " aqz jklmnopr ", " stuvwxy bcz "]
+    rows = spark.createDataFrame([(name,) for name in names], "name string")
+    counts = rows.sparkSession.createDataFrame([], "bucket long, n long")
+    keys = [{(r.first_part, r.second) for r in name_matches._keyed(rows.where(F.col("name") == name), counts).select(
+        F.col("first").alias("first_part"), "second").collect()} for name in names]
+    assert all(second >= 0 for found in keys for _, second in found)
+    assert not keys[0] & keys[2] and not keys[1] & keys[2]
