@@ -118,12 +118,18 @@ def approx_invoice_amount_quantiles(invoices: DataFrame, accuracy: int = QUANTIL
 
 
 def approx_segment_revenue_median(cmr: DataFrame, cdim: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Estimated median monthly revenue per paying customer, by month and segment."""
-    dims = cdim.select(F.col("canonical_company_id").alias("_cid"), "size_grouped")
+    """Estimated median monthly revenue per paying customer, by month and segment.
+
+    ``cmr`` has one row per customer and month, so customers are counted by the
+    first of their dimension rows in a segment. A distinct count beside the
+    sketch would need a sketch for each customer and month.
+    """
+    rows = cdim.groupBy(F.col("canonical_company_id").alias("_cid"), "size_grouped").agg(F.count("*").cast("int").alias("_rows"))
+    dims = rows.select("_cid", "size_grouped", F.posexplode(F.array_repeat(F.lit(0), F.col("_rows"))).alias("_nth", "_"))
     paying = cmr.where(F.col("revenue_nzd") > 0)
     j = paying.join(dims, paying["canonical_company_id"] == dims["_cid"])
     return j.groupBy("month_date", "size_grouped").agg(
-        F.count_distinct("canonical_company_id").alias("paying_customers"),
+        F.count_if(F.col("_nth") == 0).alias("paying_customers"),
         F.percentile_approx(F.col("revenue_nzd").cast("double"), 0.5, accuracy).alias("median_revenue_nzd"),
     )
 

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from revspan import jobs
-from revspan.plans import retention, staging
+from revspan.plans import reports, retention, staging
 from revspan.plans.marts import build_marts
 from revspan.sources.raw import read_raw_tables
 
@@ -59,3 +59,16 @@ def test_segment_median_within_rank_error(spark, data_root):
         assert got[k].paying_customers == len({c for c, _ in vals})
         v = [x for _, x in vals]
         assert exact_quantile(v, 0.49) - 1e-6 <= got[k].median_revenue_nzd <= exact_quantile(v, 0.51) + 1e-6
+
+
+def test_segment_median_counts_customers_without_a_sketch_for_each(spark, capsys):
+    revenue = spark.createDataFrame([("a", "2024-01-01", 10), ("b", "2024-01-01", 30), ("c", "2024-01-01", 0)],
+                                    "canonical_company_id string, month_date string, revenue_nzd int")
+    # Customer b has three accounts.
+    customers = spark.createDataFrame([("a", "SMB"), ("b", "SMB"), ("b", "SMB"), ("b", "SMB"), ("b", None), ("c", "SMB")],
+                                      "canonical_company_id string, size_grouped string")
+    found = reports.approx_segment_revenue_median(revenue, customers)
+    assert {tuple(r) for r in found.collect()} == {("2024-01-01", "SMB", 2, 30.0), ("2024-01-01", None, 1, 30.0)}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "partial_percentile_approx" in plan and "merge_percentile_approx" not in plan
