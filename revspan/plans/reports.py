@@ -28,15 +28,16 @@ def billed_revenue_by_segment(cmr: DataFrame, cdim: DataFrame) -> DataFrame:
 
 def active_subscriptions_by_month(fact: DataFrame) -> DataFrame:
     """Subscriptions in term, customers holding them, and in-term revenue per month."""
-    return (
-        fact.where(F.col("is_within_subscription_term"))
-        .groupBy("month_date")
-        .agg(
-            F.count_distinct("subscription_id").alias("active_subscriptions"),
-            F.count_distinct("canonical_company_id").alias("active_customers"),
-            F.sum("recognised_revenue_nzd").cast("decimal(30,2)").alias("in_term_revenue_nzd"),
-        )
-    )
+    # Two distinct counts at once would double every row. A subscription counts at the first of its customers.
+    nth = F.row_number().over(Window.partitionBy("month_date", "subscription_id").orderBy("canonical_company_id"))
+    customers = fact.where(F.col("is_within_subscription_term")).withColumn("_nth", nth).groupBy(
+        "month_date", "canonical_company_id").agg(
+        F.count_if((F.col("_nth") == 1) & F.col("subscription_id").isNotNull()).alias("subscriptions"),
+        F.sum("recognised_revenue_nzd").alias("revenue"))
+    return customers.groupBy("month_date").agg(
+        F.sum("subscriptions").alias("active_subscriptions"),
+        F.count("canonical_company_id").alias("active_customers"),
+        F.sum("revenue").cast("decimal(30,2)").alias("in_term_revenue_nzd"))
 
 
 def subscriptions_as_of(fact: DataFrame, sdim: DataFrame, cdim: DataFrame, month: str = "2024-06-01") -> DataFrame:
