@@ -21,6 +21,14 @@ FACT = "subscription_month_fact"
 LANDED = "landed_invoices"
 
 
+def _landed(invoices: DataFrame) -> DataFrame:
+    """Distinct invoices dealt by month, and within a month by a hash of the row: one
+    shuffle brings copies together and lays the table out by month."""
+    tasks = int(invoices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("invoice_id", "subscription_id"), F.lit(max(1, tasks // 8)))
+    return invoices.withColumn("_part", part).repartition(tasks, "month_date", "_part").distinct().drop("_part")
+
+
 class StoredFact:
     """The monthly subscription fact kept in a table store, laid out by month.
 
@@ -36,13 +44,13 @@ class StoredFact:
         b = m.build_marts(raw)
         st = self.store
         subs = st.write("clean_subscriptions", b.subscriptions)
-        inv = st.write(LANDED, b.invoices.withColumn("month_date", month_floor("invoice_date")).distinct(),
-                       partition_by="month_date")
+        inv = st.write(LANDED, _landed(b.invoices.withColumn("month_date", month_floor("invoice_date"))),
+                       partition_by="month_date", dealt=True)
         sdim = st.write("subscription_dim", b.subscription_dim)
         bounds = st.write("activity_bounds", m.activity_bounds(subs, inv))
         cal = st.write("month_dim", m.month_dim_from_bounds(bounds))
         billed = m.revenue_by_month(staging.billable_rows(inv.drop("month_date")))
-        fact = m.subscription_month_fact(sdim, m.term_month_expansion(sdim, cal), billed)
+        fact = m.subscription_month_fact(sdim, m.term_month_expansion(sdim, cal), billed, dealt=True)
         return st.write(FACT, fact, partition_by="month_date")
 
     def refresh(self, raw_invoices: DataFrame) -> DataFrame:
@@ -64,15 +72,14 @@ class StoredFact:
         cal = m.month_dim_from_bounds(bounds)
         gained = [r["v"] for r in cal.join(old_cal, "month_date", "left_anti")
                   .select(F.col("month_date").cast("string").alias("v")).collect()]
-        landed = (st.read(LANDED).where(F.col("month_date").cast("string").isin(touched))
-                  .unionByName(batch).distinct())
-        st.replace_partitions(LANDED, landed, touched)
+        landed = _landed(st.read(LANDED).where(F.col("month_date").cast("string").isin(touched)).unionByName(batch))
+        st.replace_partitions(LANDED, landed, touched, dealt=True)
         months = sorted(set(touched) | set(gained))
         in_months = F.col("month_date").cast("string").isin(months)
         inv = st.read(LANDED).where(in_months).drop("month_date")
         sdim = st.read("subscription_dim")
         terms = m.term_month_expansion(sdim, cal.where(in_months))
-        rows = m.subscription_month_fact(sdim, terms, m.revenue_by_month(staging.billable_rows(inv)))
+        rows = m.subscription_month_fact(sdim, terms, m.revenue_by_month(staging.billable_rows(inv)), dealt=True)
         fact = st.replace_partitions(FACT, rows, months)
         # Stored last: until the fact has the new months, a rerun must still see them as gained.
         st.write("month_dim", cal)
