@@ -18,6 +18,7 @@ import base64
 import codecs
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -35,7 +36,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The states met so far are dropped beyond this count, and found anew, which bounds the memory of each process.
 STATES = 250_000
 # Texts are encoded together up to this many bytes; pieces of more bytes than SIDE_BY_SIDE go on their own.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 SIDE_BY_SIDE = 256
 NEVER = 1 << 60
 # A step holds the next state and, in its lowest bits, the token it puts out.
@@ -75,7 +76,8 @@ class Transducer:
 
     def _reset(self) -> None:
         # A state is a set of open paths: tree node and, in the lowest bits, one more than the last whole token.
-        self.paths: list[tuple[int, ...]] = [(0,)]
+        # Packed into bytes, the paths take a third of the memory that Python's integers need.
+        self.paths: list[bytes] = [array("q", [0]).tobytes()]
         self.number = {self.paths[0]: 0}
         self.steps: dict[int, int] = {}
         self.fits.clear()
@@ -130,7 +132,7 @@ class Transducer:
     def _next(self, key: int) -> int:
         """Follow every open path, and find the token with which the encoding of all bytes so far ends."""
         paths, whole = [], -1
-        for path in self.paths[key >> 8]:
+        for path in array("q", self.paths[key >> 8]):
             node, last = self.child.get(path >> TOKEN_BITS << 8 | key & 255), (path & (1 << TOKEN_BITS) - 1) - 1
             if node is None:
                 continue
@@ -138,7 +140,7 @@ class Transducer:
             token = self.ends.get(node)
             if token is not None and (last < 0 or self._neighbours(last, token)):
                 whole = token
-        found = (*paths, whole + 1)
+        found = array("q", [*paths, whole + 1]).tobytes()
         state = self.number.setdefault(found, len(self.paths))
         if state == len(self.paths):
             self.paths.append(found)
@@ -251,6 +253,7 @@ def token_ids(text: Column, path: str) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         ids = list(codec(rank_file).encode(texts))
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        pa.default_memory_pool().release_unused()  # the process waits for its next task with what it keeps
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
     return encode(text)
