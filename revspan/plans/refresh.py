@@ -84,7 +84,7 @@ def refresh_marts(raw: RawTables, store) -> DataFrame:
     if months:
         in_doubt = F.col("month_date").cast("string").isin(months)
         terms = m.term_month_expansion(sdim, calendar.where(in_doubt))
-        billed = m.monthly_billed_revenue(dated.where(in_doubt).drop("month_date"))
+        billed = m.billed_parts(dated.where(in_doubt).drop("month_date"))
         rows = m.subscription_month_fact(sdim, terms, billed, dealt=True).checkpoint()
         stored = store.read(FACT)
         changed = [str(r.month_date) for r in _changed(stored.where(in_doubt), rows, ["month_date"]).collect()]
