@@ -62,14 +62,15 @@ def invalid_values(df: DataFrame, table: str, column: str, allowed: list) -> Dat
 def orphan_values(child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-NULL child values with no exactly equal parent value.
 
-    Child rows are counted per value first, so the join sees each value once.
+    Child rows are counted per value first, so the join sees each value once. It
+    is an outer join, since an anti join would be moved before the counting.
     """
     keys = parent.select(F.col(parent_column).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
     return (
         child.select(F.col(column).alias("_child"))
         .where(F.col("_child").isNotNull())
         .groupBy("_child").agg(F.count(F.lit(1)).alias("occurrences"))
-        .join(keys, F.col("_child") == F.col("_parent"), "left_anti")
+        .join(keys, F.col("_child") == F.col("_parent"), "left").where(F.col("_parent").isNull())
         .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                 as_text("_child").alias("value"), "occurrences")
     )

@@ -5,13 +5,25 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from revspan.operators import checks
 from revspan.plans import marts
+from revspan.sources.tables import TableStore
+from tests.golden import golden
 
 JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
 INVOICE = ("invoice_id string, account_id string, subscription_id string, invoice_date date, total_nzd decimal(10,2), "
            "status string")
 
 
+def test_orphans_are_counted_before_the_join(spark):
+    child = spark.createDataFrame([("a",), ("b",), ("b",), ("",), (None,)], "ref string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
+    found = checks.orphan_values(child, "t", "ref", parent, "id")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert sorted(map(tuple, found.collect())) == [("t", "ref", "", 1), ("t", "ref", "b", 2)]
+
+
 def test_parts_of_billed_revenue_take_one_shuffle_and_spread_a_hot_subscription(spark):
     many = spark.range(500).select(
         F.concat(F.lit("i"), "id").alias("invoice_id"), F.lit("a").alias("account_id"), F.lit("s").alias("subscription_id"),
@@ -35,3 +47,10 @@ def test_the_fact_adds_up_parts_of_revenue(spark):
                                    "subscription_id string, month_date date, revenue_nzd decimal(20,2)")
     fact = marts.subscription_month_fact(terms, months, billed, dealt=True)
     assert set(map(tuple, fact.collect())) == {("s", JAN, "c", True, Decimal(7)), ("s", FEB, "c", False, Decimal(-4))}
+
+
+def test_a_fact_that_is_only_checked_is_not_laid_out_by_month(spark, tmp_path):
+    m = marts.store_marts(marts.build_marts(golden(spark)), TableStore(spark, str(tmp_path / "a")), by_month=False)
+    by_month = marts.store_marts(marts.build_marts(golden(spark)), TableStore(spark, str(tmp_path / "b")), stage=False)
+    assert not list((tmp_path / "a").rglob("month_date=*")) and list((tmp_path / "b").rglob("month_date=*"))
+    assert sorted(map(str, m.fact.collect())) == sorted(map(str, by_month.fact.collect()))
