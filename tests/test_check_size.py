@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from revspan.operators import checks
-from revspan.plans import marts
+from revspan.plans import marts, quality
 from revspan.sources.tables import TableStore
 from tests.golden import golden
 
@@ -49,6 +49,17 @@ def test_the_fact_adds_up_parts_of_revenue(spark):
     assert set(map(tuple, fact.collect())) == {("s", JAN, "c", True, Decimal(7)), ("s", FEB, "c", False, Decimal(-4))}
 
 
+def test_two_rules_on_the_subscriptions_of_the_fact_share_their_shuffle(spark):
+    fact = spark.createDataFrame([("s", JAN), ("s", JAN), ("s", FEB), ("t", JAN), (None, JAN), (None, JAN)],
+                                 "subscription_id string, month_date date")
+    subscriptions = quality.fact_subscriptions(fact)
+    assert set(map(tuple, subscriptions.collect())) == {("s", 3, 1), ("t", 1, 0), (None, 2, 1)}
+    sdim = spark.createDataFrame([("t",), (None,)], "subscription_id string")
+    both = quality._orphan_rows(subscriptions, sdim).unionByName(quality._sum_of(subscriptions, "repeated_months"))
+    assert [r.failures for r in both.collect()] == [3, 2]
+    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def test_a_fact_that_is_only_checked_is_not_laid_out_by_month(spark, tmp_path):
     m = marts.store_marts(marts.build_marts(golden(spark)), TableStore(spark, str(tmp_path / "a")), by_month=False)
     by_month = marts.store_marts(marts.build_marts(golden(spark)), TableStore(spark, str(tmp_path / "b")), stage=False)
