@@ -51,6 +51,12 @@ def _changed(old: DataFrame, new: DataFrame, by: list[str]) -> DataFrame:
         "_sides = 1 OR _a <> _b").select(*by)
 
 
+def _listed(rows: DataFrame) -> set[str]:
+    """The months of ``rows``, no more than the calendar has."""
+    found = rows.select(F.col("month_date").cast("string").alias("month")).distinct().collect()
+    return {r.month for r in found if r.month}
+
+
 def _months_in_doubt(store, sdim: DataFrame, calendar: DataFrame, invoice_months: DataFrame) -> list[str]:
     """Months of the fact that may differ from the stored ones."""
     fact, old_calendar = store.read(FACT), store.read("month_dim").select("month_date")
@@ -60,10 +66,11 @@ def _months_in_doubt(store, sdim: DataFrame, calendar: DataFrame, invoice_months
     else:
         found += [invoice_months.select("month_date"), fact.select("month_date")]
     terms = _changed(store.read("subscription_dim").select(*TERM), sdim.select(*TERM), ["subscription_id"]).checkpoint()
-    found += [fact.join(terms, "subscription_id", "left_semi").select("month_date"),
-              m.term_month_expansion(sdim.join(terms, "subscription_id", "left_semi"), calendar).select("month_date")]
-    months = reduce(DataFrame.unionByName, found).select(F.col("month_date").cast("string").alias("month")).distinct()
-    return sorted(r.month for r in months.collect() if r.month)  # no more than the calendar has
+    found.append(m.term_month_expansion(sdim.join(terms, "subscription_id", "left_semi"), calendar).select("month_date"))
+    months = _listed(reduce(DataFrame.unionByName, found))
+    # Former rows of these subscriptions matter only in months that aren't in doubt already.
+    rest = fact.where(~F.col("month_date").cast("string").isin(sorted(months)))
+    return sorted(months | _listed(rest.join(terms, "subscription_id", "left_semi")))
 
 
 def refresh_marts(raw: RawTables, store) -> DataFrame:
