@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from revspan.operators.dedup import latest_by_key
 from revspan.plans import marts
 from revspan.sources.tables import TableStore
 
@@ -39,3 +40,13 @@ def test_a_table_by_month_is_dealt_by_year(spark, tmp_path):
     assert stored.columns == ["id", "month_date"]
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
     assert len(list((tmp_path / "t").rglob("month_date=*"))) == len(MONTHS)
+
+
+def test_latest_versions_are_joined_on_their_key_without_another_shuffle(spark):
+    versions = spark.createDataFrame([("s", 1, "old"), ("s", 2, "new"), ("t", 1, "only"), (None, 3, "none")],
+                                     "id string, version int, state string")
+    others = spark.createDataFrame([("s",), ("u",)], "other string")
+    latest = latest_by_key(versions, "id", "version")
+    joined = latest.join(others.hint("merge"), F.col("id") == F.col("other"), "left")
+    assert exchanges(joined) == 2
+    assert set(map(tuple, joined.collect())) == {("s", 2, "new", "s"), ("t", 1, "only", None)}
